@@ -10,11 +10,15 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickpress.operators import bars as B
+from tickpress.operators import events as EV
 from tickpress.operators import joins as J
 from tickpress.operators import news as N
 from tickpress.operators import reports as R
+from tickpress.operators import returns as RT
+from tickpress.sources.sinks import overwrite_partitioned, overwrite_table
 from tickpress.sources.tables import read_table
 
 DEFAULT_START = B.DEFAULT_START
@@ -71,3 +75,49 @@ def price_stability(spark: SparkSession, base: str) -> DataFrame:
 
 def news_without_bars(spark: SparkSession, base: str, start=DEFAULT_START) -> DataFrame:
     return J.news_without_bars(enriched_news(spark, base), daily_bars(spark, base, start))
+
+
+def build_daily_tables(spark: SparkSession, base: str, start=DEFAULT_START) -> DataFrame:
+    """The bar-news rows: each bar with every same-day article mentioning its company."""
+    return bars_with_news(spark, base, start)
+
+
+def run_build_daily_tables(spark: SparkSession, base: str, out: str, start=DEFAULT_START) -> dict[str, str]:
+    """Write the bar-news table (by date and company), daily sentiment and daily spreads.
+
+    The bar-news rows are written first and the two summaries are read back
+    from that table, so all three come from one computation and a rerun
+    replaces them whole.
+    """
+    paths = {
+        "bars_with_news": f"{out}/bars_with_news",
+        "daily_sentiment": f"{out}/daily_sentiment",
+        "daily_spreads": f"{out}/daily_spreads",
+    }
+    joined = bars_with_news(spark, base, start).withColumns(
+        {"partition_by_date": F.col("Date"), "partition_by_company": F.col("Company")}
+    )
+    overwrite_partitioned(joined, paths["bars_with_news"], ["partition_by_date", "partition_by_company"])
+    written = spark.read.parquet(paths["bars_with_news"]).drop("partition_by_date", "partition_by_company")
+    overwrite_table(J.daily_sentiment(written), paths["daily_sentiment"])
+    bars = written.select(*J.BAR_COLUMNS).distinct()
+    overwrite_table(B.daily_spreads(bars), paths["daily_spreads"])
+    return paths
+
+
+def _returns(spark, base, start=DEFAULT_START):
+    return RT.daily_returns(daily_bars(spark, base, start))
+
+
+def news_event_returns(spark: SparkSession, base: str) -> DataFrame:
+    return EV.news_event_returns(enriched_news(spark, base), _returns(spark, base))
+
+
+def sentiment_next_day_return(spark: SparkSession, base: str) -> DataFrame:
+    return EV.sentiment_next_day_return(daily_sentiment(spark, base), _returns(spark, base))
+
+
+def mention_volume_correlation(spark: SparkSession, base: str, start=DEFAULT_START) -> DataFrame:
+    bars = daily_bars(spark, base, start)
+    volume = B.daily_volume(read_table(spark, base, "ticks"))
+    return EV.mention_volume_correlation(bars, daily_sentiment(spark, base, start), volume)
