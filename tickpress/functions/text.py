@@ -24,14 +24,18 @@ TAG_PATTERN = r"<[^>]+>"
 LETTER_RUN = r"(\p{L}+)"
 
 
-@pandas_udf("string")
-def _decode_references(text: pd.Series) -> pd.Series:
-    return text.map(lambda s: html.unescape(s) if isinstance(s, str) and "&" in s else s)
+def _reference_decoder():
+    """An Arrow-batched decoder, built as a closure so executors receive it by value."""
+
+    def decode(text: pd.Series) -> pd.Series:
+        return text.map(lambda s: html.unescape(s) if isinstance(s, str) and "&" in s else s)
+
+    return pandas_udf(decode, "string")
 
 
 def decode_references(col: Column) -> Column:
     """Decode every HTML5 character reference once; null stays null."""
-    return F.when(col.contains("&"), _decode_references(col)).otherwise(col)
+    return F.when(col.contains("&"), _reference_decoder()(col)).otherwise(col)
 
 
 def strip_tags(col: Column) -> Column:
