@@ -168,3 +168,74 @@ def split_adjusted_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
         "Date", "Company", "factor",
         *[(F.col(c) / F.col("factor")).alias(c) for c in ("Open", "High", "Low", "Close")],
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# each result directly from its definition; the test suite compares the
+# Spark operators with it.
+
+DAILY_BARS_SQL = """
+WITH t AS (
+  SELECT *, min("Time") OVER w AS t0, max("Time") OVER w AS t1
+  FROM ticks WHERE "Date" >= DATE '2024-01-08'
+  WINDOW w AS (PARTITION BY "Date", "Company"))
+SELECT "Date", "Company", max("High") AS "High",
+       max("Open") FILTER (WHERE "Time" = t0) AS "Open",
+       max("Close") FILTER (WHERE "Time" = t1) AS "Close",
+       min("Low") AS "Low"
+FROM t GROUP BY "Date", "Company"
+"""
+
+DAILY_SPREADS_SQL = f"""
+WITH bars AS ({DAILY_BARS_SQL})
+SELECT "Company", "Date", "Open", "Close", "Low", "High",
+       "Close" - "Open" AS "CloseOpenDifference", "High" - "Low" AS "HighMinDifference"
+FROM bars
+"""
+
+INTRADAY_VWAP_SQL = """
+WITH d AS (SELECT DISTINCT * FROM ticks)
+SELECT "Company", "Date", count(*) AS ticks, sum("Volume") AS volume,
+       sum("Close" * "Volume") FILTER (WHERE "Close" IS NOT NULL AND "Volume" > 0)
+       / sum("Volume") FILTER (WHERE "Close" IS NOT NULL AND "Volume" > 0) AS vwap
+FROM d GROUP BY "Company", "Date"
+"""
+
+GAP_MINUTES_SQL = """
+WITH m AS (SELECT DISTINCT "Company", "Date", date_trunc('minute', "Time") AS mi FROM ticks)
+SELECT "Company", "Date", min(mi) AS first_minute, max(mi) AS last_minute, count(*) AS minutes,
+       (epoch_us(max(mi)) - epoch_us(min(mi))) // 60000000 + 1 AS span_minutes,
+       (epoch_us(max(mi)) - epoch_us(min(mi))) // 60000000 + 1 - count(*) AS missing
+FROM m GROUP BY "Company", "Date"
+"""
+
+CORPORATE_ACTIONS_SQL = """
+WITH e AS (
+  SELECT "Company", "Date", "Time", 'dividend' AS kind, "Dividends" AS amount FROM ticks WHERE "Dividends" > 0
+  UNION ALL
+  SELECT "Company", "Date", "Time", 'split' AS kind, "Stock_Splits" AS amount FROM ticks WHERE "Stock_Splits" > 0)
+SELECT "Company", "Date", kind, amount, min("Time") AS first_time, count(*) AS rows
+FROM e GROUP BY "Company", "Date", kind, amount
+"""
+
+FIVE_MINUTE_BARS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM ticks),
+b AS (SELECT *, make_timestamp((epoch_us("Time") // 300000000) * 300000000) AS bucket FROM d),
+w AS (SELECT *, min("Time") OVER p AS t0, max("Time") OVER p AS t1 FROM b
+      WINDOW p AS (PARTITION BY "Company", bucket))
+SELECT "Company", bucket,
+       max("Open") FILTER (WHERE "Time" = t0) AS open, max("High") AS high, min("Low") AS low,
+       max("Close") FILTER (WHERE "Time" = t1) AS close, sum("Volume") AS volume, count(*) AS ticks
+FROM w GROUP BY "Company", bucket
+"""
+
+SPLIT_ADJUSTED_BARS_SQL = f"""
+WITH bars AS ({DAILY_BARS_SQL}),
+sp AS (SELECT DISTINCT "Company", "Date", "Stock_Splits" AS amount FROM ticks WHERE "Stock_Splits" > 0),
+f AS (SELECT b."Date", b."Company", coalesce(product(sp.amount), 1.0) AS factor
+      FROM bars b LEFT JOIN sp ON sp."Company" = b."Company" AND sp."Date" > b."Date"
+      GROUP BY b."Date", b."Company")
+SELECT b."Date", b."Company", f.factor, b."Open" / f.factor AS "Open", b."High" / f.factor AS "High",
+       b."Low" / f.factor AS "Low", b."Close" / f.factor AS "Close"
+FROM bars b JOIN f USING ("Date", "Company")
+"""

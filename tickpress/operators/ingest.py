@@ -140,3 +140,38 @@ def upsert_ticks(history: DataFrame, increment: DataFrame) -> DataFrame:
     keys = increment.select("Company", "Time").distinct()
     kept = history.join(keys, ["Company", "Time"], "left_anti").select(*cols)
     return kept.unionByName(increment.select(*cols))
+
+
+# Reference SQL (DuckDB dialect) stating each result from its definition, with
+# the default parameters of the corresponding jobs.
+
+CURRENT_CURSORS_SQL = """
+SELECT c.symbol, max(k.last_time) AS cursor
+FROM companies c LEFT JOIN cursors k ON k."Company" = c.symbol
+GROUP BY c.symbol
+"""
+
+CURSOR_STATUS_SQL = """
+WITH flagged AS (
+  SELECT c.*, EXISTS (
+    SELECT 1 FROM cursors e
+    WHERE e."Company" = c."Company" AND e.written_at < c.written_at AND e.last_time > c.last_time) AS back
+  FROM cursors c)
+SELECT "Company", max(last_time) AS last_time, count(*) AS rows, bool_or(back) AS moved_back,
+       date_diff('second', max(last_time), TIMESTAMPTZ '2024-04-27 00:00:00+00') AS lag_seconds
+FROM flagged GROUP BY "Company"
+"""
+
+STALE_COMPANIES_SQL = """
+WITH l AS (SELECT "Company", max("Date") AS last_date FROM ticks GROUP BY "Company")
+SELECT c.symbol, l.last_date, CAST(DATE '2024-04-26' - l.last_date AS INTEGER) AS days_since
+FROM companies c LEFT JOIN l ON l."Company" = c.symbol
+WHERE l.last_date IS NULL OR l.last_date < DATE '2024-04-21'
+"""
+
+SHIFT_TICK_TIME_SQL = r"""
+SELECT DISTINCT "Datetime",
+  CASE WHEN regexp_full_match("Datetime", '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}')
+       THEN try_strptime(substr("Datetime", 1, 19), '%Y-%m-%d %H:%M:%S') + INTERVAL 6 HOUR END AS "Time"
+FROM quote_polls
+"""

@@ -159,3 +159,9 @@ def enrich_news(news: DataFrame, companies: DataFrame, lexicon, day=None) -> Dat
 def mention_pairs(enriched: DataFrame) -> DataFrame:
     """One row per enriched item and symbol it mentions."""
     return enriched.select("*", F.explode("mentioned").alias("symbol"))
+
+
+# Reference SQL (DuckDB dialect) stating the result from its definition.
+DEDUPE_NEWS_SQL = """
+SELECT DISTINCT title, link, description, "pubDate", channel_code, day FROM news_items
+"""

@@ -154,3 +154,14 @@ def approx_range_quantiles(ticks: DataFrame, accuracy: int = 10000) -> DataFrame
     return rows.groupBy("Company").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "Company", "n", F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p95")
     )
+
+
+# Reference SQL (DuckDB dialect) stating each result from its definition.
+
+CHANNEL_DAILY_ACTIVITY_SQL = """
+WITH i AS (SELECT channel_code, day, title, link, description, "pubDate", count(*) AS c
+           FROM news_items GROUP BY ALL)
+SELECT channel_code, day, CAST(sum(c) AS BIGINT) AS rows, count(*) AS items, count(DISTINCT link) AS links,
+       count(*) FILTER (WHERE description IS NULL OR description = '') AS empty_items
+FROM i GROUP BY channel_code, day
+"""

@@ -80,3 +80,37 @@ def poll_revision_stats(polls: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_versions") >= 2, F.lit(1))).alias("revised_bars"),
         F.coalesce(F.max("_rev"), F.lit(0.0)).alias("max_close_revision"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating each result from its definition.
+
+TICK_QUALITY_REPORT_SQL = """
+WITH exact AS (
+  SELECT "Date", "Company", "Time", "Open", "High", "Low", "Close", "Volume", "Dividends", "Stock_Splits",
+         count(*) AS c
+  FROM ticks GROUP BY ALL),
+per_time AS (SELECT "Company", "Time", count(*) AS k FROM exact GROUP BY "Company", "Time"),
+base AS (
+  SELECT "Company", count(*) AS rows,
+         count(*) FILTER (WHERE "Open" IS NULL) AS null_open,
+         count(*) FILTER (WHERE "Close" IS NULL) AS null_close,
+         count(*) FILTER (WHERE "Volume" IS NULL) AS null_volume,
+         count(*) FILTER (WHERE "Volume" = 0) AS zero_volume,
+         count(*) FILTER (WHERE "High" < "Low") AS high_below_low
+  FROM ticks GROUP BY "Company"),
+rep AS (SELECT "Company", count(*) AS distinct_rows FROM exact GROUP BY "Company"),
+conf AS (SELECT "Company", count(*) FILTER (WHERE k >= 2) AS conflicting_times FROM per_time GROUP BY "Company")
+SELECT b."Company", rows, rows - distinct_rows AS repeated_rows, conflicting_times, null_open, null_close,
+       null_volume, zero_volume, high_below_low,
+       b."Company" IN (SELECT symbol FROM companies WHERE symbol IS NOT NULL) AS known
+FROM base b JOIN rep USING ("Company") JOIN conf USING ("Company")
+"""
+
+POLL_REVISION_STATS_SQL = """
+WITH v AS (SELECT "Company", "Datetime", "Open", "High", "Low", "Close", "Volume" FROM quote_polls GROUP BY ALL),
+bar AS (SELECT "Company", "Datetime", count(*) AS versions FROM v GROUP BY "Company", "Datetime"),
+rev AS (SELECT "Company", "Datetime", max("Close") - min("Close") AS r FROM quote_polls GROUP BY "Company", "Datetime")
+SELECT "Company", count(*) AS bars, count(*) FILTER (WHERE versions >= 2) AS revised_bars,
+       coalesce(max(r), 0.0) AS max_close_revision
+FROM bar JOIN rev USING ("Company", "Datetime") GROUP BY "Company"
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickpress.functions.dimensions import bounded_collect
+from tickpress.operators.bars import DAILY_BARS_SQL
 
 EWMA_DECAY = 0.94
 
@@ -172,3 +173,54 @@ def top_movers(returns: DataFrame, k: int = 5) -> DataFrame:
     w = Window.partitionBy("Date").orderBy(F.abs("ret").desc(), F.col("Company"))
     ranked = returns.where(F.col("ret").isNotNull()).withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select("Date", "rank", "Company", "ret")
+
+
+# Reference SQL (DuckDB dialect) stating each result from its definition.
+
+DAILY_RETURNS_SQL = f"""
+WITH bars AS ({DAILY_BARS_SQL}),
+r AS (SELECT "Company", "Date", "Close", lag("Date") OVER w AS "prev_Date", lag("Close") OVER w AS "prev_Close"
+      FROM bars WINDOW w AS (PARTITION BY "Company" ORDER BY "Date"))
+SELECT *, CASE WHEN "prev_Close" <> 0 THEN "Close" / "prev_Close" - 1 END AS ret,
+       CASE WHEN "Close" > 0 AND "prev_Close" > 0 THEN ln("Close" / "prev_Close") END AS log_ret
+FROM r
+"""
+
+ROLLING_VOLATILITY_20D_SQL = f"""
+WITH r AS ({DAILY_RETURNS_SQL})
+SELECT "Company", "Date", CAST(count(log_ret) OVER w AS INTEGER) AS n_obs,
+       CASE WHEN count(log_ret) OVER w = 20 THEN stddev_samp(log_ret) OVER w END AS vol_20d
+FROM r WINDOW w AS (PARTITION BY "Company" ORDER BY "Date" ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+MARKET_BETA_SQL = f"""
+WITH r AS (SELECT * FROM ({DAILY_RETURNS_SQL}) WHERE ret IS NOT NULL),
+m AS (SELECT "Date", avg(ret) AS mkt FROM r GROUP BY "Date")
+SELECT "Company", count(*) AS n,
+       CASE WHEN count(*) >= 20 AND var_pop(mkt) > 0 THEN covar_pop(ret, mkt) / var_pop(mkt) END AS beta
+FROM r JOIN m USING ("Date") GROUP BY "Company"
+"""
+
+TOP_MOVERS_DAILY_SQL = f"""
+WITH r AS (SELECT * FROM ({DAILY_RETURNS_SQL}) WHERE ret IS NOT NULL),
+k AS (SELECT "Date", CAST(row_number() OVER (PARTITION BY "Date" ORDER BY abs(ret) DESC, "Company") AS INTEGER) AS rank,
+             "Company", ret FROM r)
+SELECT * FROM k WHERE rank <= 5
+"""
+
+ABNORMAL_VOLUME_DAYS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM ticks),
+v AS (SELECT "Company", "Date", coalesce(sum("Volume"), 0.0) AS volume FROM d GROUP BY "Company", "Date"),
+s AS (SELECT *, count(volume) OVER w AS n, avg(volume) OVER w AS mean_20, stddev_samp(volume) OVER w AS sd_20
+      FROM v WINDOW w AS (PARTITION BY "Company" ORDER BY "Date" ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+SELECT "Company", "Date", volume, mean_20, sd_20, (volume - mean_20) / sd_20 AS z
+FROM s WHERE n = 20 AND sd_20 > 0 AND (volume - mean_20) / sd_20 >= 3
+"""
+
+RETURN_CORRELATION_MATRIX_SQL = f"""
+WITH r AS (SELECT * FROM ({DAILY_RETURNS_SQL}) WHERE ret IS NOT NULL)
+SELECT a."Company" AS symbol_a, b."Company" AS symbol_b, count(*) AS n,
+       CASE WHEN var_pop(a.ret) > 0 AND var_pop(b.ret) > 0 THEN corr(a.ret, b.ret) END AS correlation
+FROM r a JOIN r b ON a."Date" = b."Date" AND a."Company" < b."Company"
+GROUP BY a."Company", b."Company" HAVING count(*) >= 20
+"""

@@ -57,3 +57,9 @@ def feeds_to_news(fetches: DataFrame, feeds: DataFrame) -> tuple[DataFrame, Data
         "day",
     )
     return rows, errors
+
+
+# Reference SQL (DuckDB dialect) stating the result from its definition.
+FEED_REGISTRY_SQL = """
+SELECT url, channel_code, count(*) AS lines FROM feeds GROUP BY url, channel_code
+"""
