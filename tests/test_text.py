@@ -86,3 +86,11 @@ def test_mentions_unanchored_case_insensitive(spark):
     assert got["STRASSE or straße"] == ["SS"]
     assert got[None] == [] and got[""] == []
     assert got["anything goes"] == []
+
+
+def test_common_mode_matches_html5_on_common_references(spark):
+    texts = ["<p>A &amp; B</p>", "1 &lt; 2 and 3 &gt; 2", "&amp;lt;b&amp;gt;", "it&#39;s &quot;x&quot;&nbsp;y", None]
+    df = _one_col(spark, texts).select(
+        clean_html(F.col("t")).alias("full"), clean_html(F.col("t"), "common").alias("common"))
+    for r in df.collect():
+        assert r["full"] == r["common"]

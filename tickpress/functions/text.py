@@ -33,8 +33,31 @@ def _reference_decoder():
     return pandas_udf(decode, "string")
 
 
-def decode_references(col: Column) -> Column:
-    """Decode every HTML5 character reference once; null stays null."""
+# The references decoded by the JVM-only mode, as (reference, character);
+# '&amp;' comes last so that '&amp;lt;' becomes '&lt;' and not '<'.
+COMMON_REFERENCES = [
+    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&nbsp;", "\u00a0"),
+    ("&amp;", "&"),
+]
+
+
+def decode_common_references(col: Column) -> Column:
+    """Decode only the common references with built-in string replacement (no Python)."""
+    out = col
+    for ref, char in COMMON_REFERENCES:
+        out = F.replace(out, F.lit(ref), F.lit(char))
+    return out
+
+
+def decode_references(col: Column, entities: str = "html5") -> Column:
+    """Decode character references once; null stays null.
+
+    ``html5`` follows the full HTML5 table (named and numeric references);
+    ``common`` handles the references listed in ``COMMON_REFERENCES`` inside
+    the JVM, for feeds known to use only those.
+    """
+    if entities == "common":
+        return decode_common_references(col)
     return F.when(col.contains("&"), _reference_decoder()(col)).otherwise(col)
 
 
@@ -42,9 +65,9 @@ def strip_tags(col: Column) -> Column:
     return F.regexp_replace(col, F.lit(TAG_PATTERN), F.lit(""))
 
 
-def clean_html(col: Column) -> Column:
+def clean_html(col: Column, entities: str = "html5") -> Column:
     """Decode references, then delete tags. No trimming or space folding."""
-    return strip_tags(decode_references(col))
+    return strip_tags(decode_references(col, entities))
 
 
 def letter_tokens(col: Column) -> Column:

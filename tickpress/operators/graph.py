@@ -19,7 +19,14 @@ DAMPING = 0.85
 
 def pagerank(pairs: DataFrame, damping: float = DAMPING, tol: float = 1e-9, max_iter: int = 1000,
              check_every: int = 10) -> DataFrame:
-    """Ranks summing to 1 with rank(i) = (1-d)/N + d * sum_j rank(j) * w(i,j) / W(j)."""
+    """Ranks summing to 1 with rank(i) = (1-d)/N + d * sum_j rank(j) * w(i,j) / W(j).
+
+    One step is a join of the edge shares to the current ranks and one
+    aggregation per target (each node also contributes a zero so that every
+    node keeps a row). Every ``check_every`` steps the ranks are checkpointed
+    and compared with the previous checkpoint; iteration stops once that
+    change, which bounds the last step's change, is under ``tol``.
+    """
     spark = pairs.sparkSession
     directed = pairs.select(
         F.col("symbol_a").alias("src"), F.col("symbol_b").alias("dst"), F.col("items").cast("double").alias("w")
@@ -33,22 +40,22 @@ def pagerank(pairs: DataFrame, damping: float = DAMPING, tol: float = 1e-9, max_
     if n == 0:
         return spark.createDataFrame([], "symbol string, rank double")
     base = (1.0 - damping) / n
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
+    zero = nodes.select("symbol", F.lit(0.0).alias("_in"))
+    ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)), spark)
+    checked = ranks
     for step in range(1, max_iter + 1):
-        contrib = edges.join(ranks.withColumnRenamed("symbol", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("share")).alias("_in")
+        contrib = edges.join(ranks.withColumnRenamed("symbol", "src"), "src").select(
+            F.col("dst").alias("symbol"), (F.col("rank") * F.col("share")).alias("_in")
         )
-        new = nodes.join(contrib.withColumnRenamed("dst", "symbol"), "symbol", "left").select(
-            "symbol", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank")
+        ranks = contrib.unionByName(zero).groupBy("symbol").agg(
+            (F.lit(base) + damping * F.sum("_in")).alias("rank")
         )
         if step % check_every == 0:
-            new = cut_lineage(new, spark)
-            change = new.join(ranks.withColumnRenamed("rank", "_old"), "symbol").agg(
+            ranks = cut_lineage(ranks, spark)
+            change = ranks.join(checked.withColumnRenamed("rank", "_old"), "symbol").agg(
                 F.sum(F.abs(F.col("rank") - F.col("_old")))
             ).first()[0]
-            ranks = new
+            checked = ranks
             if change is not None and change < tol:
                 break
-        else:
-            ranks = new
     return ranks

@@ -157,8 +157,13 @@ def enrich_news(news: DataFrame, companies: DataFrame, lexicon, day=None) -> Dat
 
 
 def mention_pairs(enriched: DataFrame) -> DataFrame:
-    """One row per enriched item and symbol it mentions."""
-    return enriched.select("*", F.explode("mentioned").alias("symbol"))
+    """One row per enriched item and symbol it mentions.
+
+    ``explode_outer`` plus a null filter, rather than ``explode``: the latter
+    lets the optimizer infer a non-empty-list filter and push it below the
+    deduplication, which would evaluate the cleaning and mention search twice.
+    """
+    return enriched.select("*", F.explode_outer("mentioned").alias("symbol")).where(F.col("symbol").isNotNull())
 
 
 # Reference SQL (DuckDB dialect) stating the result from its definition.

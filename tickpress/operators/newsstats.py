@@ -74,8 +74,8 @@ def co_mention_pairs(enriched: DataFrame) -> DataFrame:
         ),
     ))
     return (
-        enriched.where(F.size("mentioned") >= 2)
-        .select(F.explode(pairs).alias("p"))
+        enriched.select(F.explode_outer(pairs).alias("p"))
+        .where(F.col("p").isNotNull())
         .groupBy("p.symbol_a", "p.symbol_b")
         .agg(F.count(F.lit(1)).alias("items"))
     )

@@ -18,6 +18,7 @@ from tickpress.operators import joins as J
 from tickpress.operators import news as N
 from tickpress.operators import reports as R
 from tickpress.operators import returns as RT
+from tickpress.session import cut_lineage
 from tickpress.sources.sinks import overwrite_partitioned, overwrite_table
 from tickpress.sources.tables import read_table
 
@@ -26,6 +27,20 @@ DEFAULT_START = B.DEFAULT_START
 DEFAULT_REPORT_DAY = _dt.date(2024, 4, 24)
 
 
+def shared_bars(spark: SparkSession, base: str, start=DEFAULT_START) -> DataFrame:
+    """Daily bars materialised once for jobs that use them in several branches.
+
+    Bars are small (companies x days); without this, each branch that needs
+    only their keys would scan the whole tick history again.
+    """
+    return cut_lineage(daily_bars(spark, base, start), spark)
+
+
+def shared_enriched_news(spark: SparkSession, base: str) -> DataFrame:
+    """Enriched news materialised once (the hand-off table of the news job)."""
+    return cut_lineage(enriched_news(spark, base), spark)
+
+
 def enriched_news(spark: SparkSession, base: str, day=None) -> DataFrame:
     return N.enrich_news(
         read_table(spark, base, "news_items"),
@@ -44,16 +59,17 @@ def daily_spreads(spark: SparkSession, base: str, start=DEFAULT_START) -> DataFr
 
 
 def bars_with_news(spark: SparkSession, base: str, start=DEFAULT_START) -> DataFrame:
-    return J.bars_with_news(daily_bars(spark, base, start), enriched_news(spark, base))
+    return J.bars_with_news(shared_bars(spark, base, start), shared_enriched_news(spark, base))
 
 
 def daily_sentiment(spark: SparkSession, base: str, start=DEFAULT_START) -> DataFrame:
     return J.daily_sentiment(bars_with_news(spark, base, start))
 
 
-def price_sentiment_panel(spark: SparkSession, base: str, start=DEFAULT_START) -> DataFrame:
-    bars = daily_bars(spark, base, start)
-    joined = J.bars_with_news(bars, enriched_news(spark, base))
+def price_sentiment_panel(spark: SparkSession, base: str, start=DEFAULT_START,
+                          bars: DataFrame | None = None) -> DataFrame:
+    bars = bars if bars is not None else shared_bars(spark, base, start)
+    joined = J.bars_with_news(bars, shared_enriched_news(spark, base))
     return J.price_sentiment_panel(B.daily_spreads(bars), J.daily_sentiment(joined))
 
 
@@ -106,18 +122,21 @@ def run_build_daily_tables(spark: SparkSession, base: str, out: str, start=DEFAU
 
 
 def _returns(spark, base, start=DEFAULT_START):
-    return RT.daily_returns(daily_bars(spark, base, start))
+    return RT.daily_returns(shared_bars(spark, base, start))
 
 
 def news_event_returns(spark: SparkSession, base: str) -> DataFrame:
     return EV.news_event_returns(enriched_news(spark, base), _returns(spark, base))
 
 
-def sentiment_next_day_return(spark: SparkSession, base: str) -> DataFrame:
-    return EV.sentiment_next_day_return(daily_sentiment(spark, base), _returns(spark, base))
+def sentiment_next_day_return(spark: SparkSession, base: str, start=DEFAULT_START) -> DataFrame:
+    bars = shared_bars(spark, base, start)
+    sentiment = J.daily_sentiment(J.bars_with_news(bars, shared_enriched_news(spark, base)))
+    return EV.sentiment_next_day_return(sentiment, RT.daily_returns(bars))
 
 
 def mention_volume_correlation(spark: SparkSession, base: str, start=DEFAULT_START) -> DataFrame:
-    bars = daily_bars(spark, base, start)
+    bars = shared_bars(spark, base, start)
+    sentiment = J.daily_sentiment(J.bars_with_news(bars, shared_enriched_news(spark, base)))
     volume = B.daily_volume(read_table(spark, base, "ticks"))
-    return EV.mention_volume_correlation(bars, daily_sentiment(spark, base, start), volume)
+    return EV.mention_volume_correlation(bars, sentiment, volume)
