@@ -137,8 +137,8 @@ def flag_mentions(news: DataFrame, companies: DataFrame) -> DataFrame:
     comps = matchable_companies(companies)
     cleaned = clean_descriptions(news)
     return cleaned.select(
-        "description", F.explode(mentioned_symbols(F.col("cleaned"), comps)).alias("symbol")
-    )
+        "description", F.explode_outer(mentioned_symbols(F.col("cleaned"), comps)).alias("symbol")
+    ).where(F.col("symbol").isNotNull())
 
 
 def enrich_news(news: DataFrame, companies: DataFrame, lexicon, day=None) -> DataFrame:

@@ -83,10 +83,13 @@ def co_mention_pairs(enriched: DataFrame) -> DataFrame:
 
 def trending_terms(enriched: DataFrame, lexicon: DataFrame, k: int = 10, min_len: int = 3) -> DataFrame:
     """Top ``k`` terms per fetch day by number of items holding them, lexicon words left out."""
-    terms = enriched.where(F.col("description").isNotNull()).select(
+    # explode_outer plus a null filter keeps the optimizer from pushing an
+    # inferred filter, with the cleaning and tokenizing inlined, below the
+    # deduplication of enriched rows. Null descriptions give no terms.
+    terms = enriched.select(
         "day",
-        F.explode(F.array_distinct(F.filter(letter_tokens(F.col("description")), lambda t: F.length(t) >= min_len))).alias("term"),
-    )
+        F.explode_outer(F.array_distinct(F.filter(letter_tokens(F.col("description")), lambda t: F.length(t) >= min_len))).alias("term"),
+    ).where(F.col("term").isNotNull())
     words = lexicon.select(F.col("word").alias("term")).distinct()
     counts = terms.join(words, "term", "left_anti").groupBy("day", "term").agg(F.count(F.lit(1)).alias("items"))
     w = Window.partitionBy("day").orderBy(F.col("items").desc(), F.col("term"))

@@ -9,29 +9,17 @@ text pairs are then expanded to the links carrying them.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from tickpress.functions.text import clean_html, letter_tokens
 from tickpress.session import cut_lineage
 
 NUM_HASHES = 120
 ROWS_PER_BAND = 6
-MAX_LONG = 2**63 - 1
-
-
-def minhash(sh: F.Column, num_hashes: int) -> F.Column:
-    """MinHash signature: per seed, the least 64-bit hash over the set.
-
-    One fold over the set updates all seeds at once, so the set expression is
-    evaluated a single time.
-    """
-    seeds = F.sequence(F.lit(0), F.lit(num_hashes - 1))
-    init = F.array_repeat(F.lit(MAX_LONG), num_hashes)
-    return F.aggregate(
-        sh, init,
-        lambda acc, s: F.zip_with(acc, F.transform(seeds, lambda k: F.xxhash64(s, k)), lambda a, b: F.least(a, b)),
-    )
+HASH_SEED = 20240101
 
 
 def shingles(toks: F.Column, size: int = 3) -> F.Column:
@@ -49,6 +37,39 @@ def shingles(toks: F.Column, size: int = 3) -> F.Column:
     )
 
 
+def _signature_udf(num_hashes: int, seed: int = HASH_SEED):
+    """Arrow-batched MinHash: per text, the least of ``num_hashes`` hash functions over its shingle hashes.
+
+    Each hash function is a multiply-add on 64-bit shingle hashes (wrapping),
+    keeping the high bits; numpy evaluates all functions over all shingles of
+    a text at once. Built as a closure so executors receive it by value.
+    """
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    a = (rng.integers(1, 2**63, size=num_hashes, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
+    b = rng.integers(0, 2**63, size=num_hashes, dtype=np.uint64)
+
+    def signatures(hashes: pd.Series) -> pd.Series:
+        out = []
+        with np.errstate(over="ignore"):
+            for h in hashes:
+                if h is None or len(h) == 0:
+                    out.append(None)
+                    continue
+                x = np.asarray(h, dtype=np.int64).view(np.uint64)
+                mixed = (a[:, None] * x[None, :] + b[:, None]) >> np.uint64(1)
+                out.append(mixed.min(axis=1).astype(np.int64))
+        return pd.Series(out)
+
+    return pandas_udf(signatures, "array<bigint>")
+
+
+def minhash(sh: F.Column, num_hashes: int) -> F.Column:
+    """MinHash signature of a set of strings (one 64-bit hash per element in Spark, the rest in numpy)."""
+    return _signature_udf(num_hashes)(F.transform(sh, lambda s: F.xxhash64(s)))
+
+
 def near_duplicate_links(news: DataFrame, threshold: float = 0.8, num_hashes: int = NUM_HASHES,
                          rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
     """Pairs of different links whose cleaned texts reach ``threshold`` Jaccard similarity."""
@@ -58,9 +79,12 @@ def near_duplicate_links(news: DataFrame, threshold: float = 0.8, num_hashes: in
     tokenized = items.select("text").distinct().select(
         "text", F.xxhash64("text").alias("tid"), letter_tokens(F.col("text")).alias("_toks")
     )
-    texts = tokenized.select("text", "tid", shingles(F.col("_toks")).alias("sh")).where(F.size("sh") > 0)
-    # The text table feeds four branches; materialise it (and its signatures) once.
-    texts = cut_lineage(texts.withColumn("sig", minhash(F.col("sh"), num_hashes)))
+    texts = tokenized.select("text", "tid", shingles(F.col("_toks")).alias("sh"))
+    # The text table feeds four branches; materialise it (and its signatures)
+    # once. Short texts are dropped only afterwards: a filter on the shingle
+    # list placed earlier would be pushed below the deduplication with the
+    # whole shingling expression inlined into it.
+    texts = cut_lineage(texts.withColumn("sig", minhash(F.col("sh"), num_hashes))).where(F.size("sh") > 0)
     bands = num_hashes // rows_per_band
     keyed = texts.select(
         "tid",

@@ -95,7 +95,8 @@ def run_backfill_tick_history(spark: SparkSession, base: str, landing: str, curs
 
 
 def upsert_tick_history(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return I.upsert_ticks(read_table(spark, base, "ticks"), ingest_tick_increment(spark, base, as_of))
+    increment = cut_lineage(ingest_tick_increment(spark, base, as_of), spark)
+    return I.upsert_ticks(read_table(spark, base, "ticks"), increment)
 
 
 def run_upsert_tick_history(spark: SparkSession, history: DataFrame, increment: DataFrame,

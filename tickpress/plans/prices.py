@@ -8,6 +8,7 @@ from tickpress.operators import bars as B
 from tickpress.operators import quality as Q
 from tickpress.operators import returns as RT
 from tickpress.operators.newsstats import approx_range_quantiles as _range_quantiles
+from tickpress.session import cut_lineage
 from tickpress.sources.tables import read_table
 
 DEFAULT_START = B.DEFAULT_START
@@ -21,6 +22,11 @@ def daily_returns(spark: SparkSession, base: str, start=DEFAULT_START) -> DataFr
     return RT.daily_returns(B.daily_bars(_ticks(spark, base), start))
 
 
+def shared_returns(spark: SparkSession, base: str, start=DEFAULT_START) -> DataFrame:
+    """Daily returns over bars materialised once, for jobs that read them in several branches."""
+    return RT.daily_returns(cut_lineage(B.daily_bars(_ticks(spark, base), start), spark))
+
+
 def rolling_volatility_20d(spark: SparkSession, base: str) -> DataFrame:
     return RT.rolling_volatility(daily_returns(spark, base), 20)
 
@@ -30,11 +36,11 @@ def ewma_volatility(spark: SparkSession, base: str) -> DataFrame:
 
 
 def return_correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
-    return RT.return_correlation_matrix(daily_returns(spark, base))
+    return RT.return_correlation_matrix(shared_returns(spark, base))
 
 
 def market_beta(spark: SparkSession, base: str) -> DataFrame:
-    return RT.market_beta(daily_returns(spark, base))
+    return RT.market_beta(shared_returns(spark, base))
 
 
 def abnormal_volume_days(spark: SparkSession, base: str) -> DataFrame:

@@ -51,12 +51,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df, spark: SparkSession | None = None):
-    """Materialise ``df`` reliably (to the checkpoint directory) and return it.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where a result feeds several downstream branches or a long lineage
-    would be recomputed after executor loss.
+    would be recomputed after executor loss. Unlike an RDD checkpoint, which
+    computes the plan once for its count and again to write, this computes it
+    once; the read-back scan is columnar and carries size statistics that
+    adaptive execution uses to plan joins.
     """
     spark = spark or df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    path = work_dir(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
