@@ -46,3 +46,11 @@ def test_build_daily_tables_rerun(spark, sf, scratch):
     written = spark.read.parquet(paths["bars_with_news"])
     assert {"partition_by_date", "partition_by_company"} <= set(written.columns)
     assert written.where(F.col("partition_by_company") != F.col("Company")).count() == 0
+
+
+def test_validation_report_written(spark, sf, scratch):
+    from tickpress.plans import prices
+
+    out = prices.run_validate_companies(spark, sf, f"{scratch}/report")
+    assert out.columns == ["symbol", "problems"]
+    assert out.count() == prices.validate_companies(spark, sf).count()

@@ -80,6 +80,13 @@ def validate_companies(spark: SparkSession, base: str) -> DataFrame:
     return Q.validate_companies(read_table(spark, base, "companies"))
 
 
+def run_validate_companies(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Write the flagged companies and their problem codes to the report table at ``out``."""
+    report = validate_companies(spark, base)
+    report.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def poll_revision_stats(spark: SparkSession, base: str) -> DataFrame:
     return Q.poll_revision_stats(read_table(spark, base, "quote_polls"))
 
