@@ -144,3 +144,11 @@ def test_feeds_to_news(spark):
     want = sorted([(*i, c) for i in one for c in ("X", "x")] * 2)
     assert got == want
     assert sorted(r["reason"] for r in errors.collect()) == ["malformed", "null_document", "unregistered"]
+
+
+def test_fetch_error_summary(spark):
+    day = dt.date(2024, 3, 5)
+    errors = spark.createDataFrame([("u1", day, "malformed"), ("u1", day, "malformed"), ("u2", day, "unregistered")],
+                                   "url string, day date, reason string")
+    got = sorted(tuple(r) for r in FD.fetch_error_summary(errors).collect())
+    assert got == [("u1", day, "malformed", 2), ("u2", day, "unregistered", 1)]

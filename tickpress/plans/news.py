@@ -119,6 +119,12 @@ def feeds_to_news(spark: SparkSession, base: str) -> DataFrame:
     return rows
 
 
+def feed_fetch_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed url, fetch day and reason: how many fetched documents could not be used."""
+    _, errors = FD.feeds_to_news(read_table(spark, base, "feed_fetches"), read_table(spark, base, "feeds"))
+    return FD.fetch_error_summary(errors)
+
+
 def run_feeds_to_news(spark: SparkSession, base: str, news_out: str, errors_out: str) -> tuple[DataFrame, DataFrame]:
     """Append parsed items to the raw news store (by fetch day) and rejects to an error table."""
     rows, errors = FD.feeds_to_news(read_table(spark, base, "feed_fetches"), read_table(spark, base, "feeds"))

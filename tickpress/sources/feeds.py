@@ -59,6 +59,11 @@ def feeds_to_news(fetches: DataFrame, feeds: DataFrame) -> tuple[DataFrame, Data
     return rows, errors
 
 
+def fetch_error_summary(errors: DataFrame) -> DataFrame:
+    """Unusable documents per feed url, fetch day and reason, from the error output of ``feeds_to_news``."""
+    return errors.groupBy("url", "day", "reason").agg(F.count(F.lit(1)).alias("documents"))
+
+
 # Reference SQL (DuckDB dialect) stating the result from its definition.
 FEED_REGISTRY_SQL = """
 SELECT url, channel_code, count(*) AS lines FROM feeds GROUP BY url, channel_code
