@@ -24,6 +24,7 @@ def test_feed_time_forms(spark):
         "Tue, 05 Mar 2024 14:03:00 GMT": dt.datetime(2024, 3, 5, 14, 3),
         "Wed, 05 Mar 2024 14:03:00 +0200": dt.datetime(2024, 3, 5, 12, 3),
         "  Tue, 05 Mar 2024 14:03:00 UTC ": dt.datetime(2024, 3, 5, 14, 3),
+        "\tTue, 05 Mar 2024 14:03:00 GMT\n": dt.datetime(2024, 3, 5, 14, 3),
         "2024-03-05T14:03:00Z": dt.datetime(2024, 3, 5, 14, 3),
         "2024-03-05T14:03:00-01:30": dt.datetime(2024, 3, 5, 15, 33),
         "Tue, 30 Feb 2024 14:03:00 GMT": None,

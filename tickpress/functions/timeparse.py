@@ -67,7 +67,7 @@ def feed_time(text: Column) -> Column:
     +hhmm) and ISO 'yyyy-MM-ddTHH:mm:ss' with Z or +hh:mm. Surrounding white
     space is ignored.
     """
-    t = F.trim(text)
+    t = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
     months = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(f"{i + 1:02d}"))])
     mon = F.try_element_at(months, F.initcap(F.regexp_extract(t, RFC822_TIME, 2)))
     zone = F.regexp_extract(t, RFC822_TIME, 5)

@@ -135,14 +135,17 @@ def return_correlation_matrix(returns: DataFrame, min_days: int = 20, max_compan
 
 
 def market_beta(returns: DataFrame, min_days: int = 20) -> DataFrame:
-    """Beta of each company's return to the equal-weighted mean return of its dates."""
-    valid = returns.where(F.col("ret").isNotNull())
-    market = valid.groupBy("Date").agg(F.avg("ret").alias("mkt"))
-    joined = valid.join(market, "Date")
+    """Beta of each company's return to the equal-weighted mean return of its dates.
+
+    Every company in the input gets a row; one without any return has n = 0.
+    """
+    market = returns.where(F.col("ret").isNotNull()).groupBy("Date").agg(F.avg("ret").alias("mkt"))
+    joined = returns.join(market, "Date", "left")
+    own_days_mkt = F.when(F.col("ret").isNotNull(), F.col("mkt"))
     agg = joined.groupBy("Company").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("ret").alias("n"),
         F.covar_pop("ret", "mkt").alias("_cov"),
-        F.var_pop("mkt").alias("_var"),
+        F.var_pop(own_days_mkt).alias("_var"),
     )
     return agg.select(
         "Company", "n",
@@ -194,11 +197,13 @@ FROM r WINDOW w AS (PARTITION BY "Company" ORDER BY "Date" ROWS BETWEEN 19 PRECE
 """
 
 MARKET_BETA_SQL = f"""
-WITH r AS (SELECT * FROM ({DAILY_RETURNS_SQL}) WHERE ret IS NOT NULL),
-m AS (SELECT "Date", avg(ret) AS mkt FROM r GROUP BY "Date")
-SELECT "Company", count(*) AS n,
-       CASE WHEN count(*) >= 20 AND var_pop(mkt) > 0 THEN covar_pop(ret, mkt) / var_pop(mkt) END AS beta
-FROM r JOIN m USING ("Date") GROUP BY "Company"
+WITH r AS ({DAILY_RETURNS_SQL}),
+m AS (SELECT "Date", avg(ret) AS mkt FROM r WHERE ret IS NOT NULL GROUP BY "Date"),
+j AS (SELECT r."Company", r.ret, CASE WHEN r.ret IS NOT NULL THEN m.mkt END AS mkt
+      FROM r LEFT JOIN m USING ("Date"))
+SELECT "Company", count(ret) AS n,
+       CASE WHEN count(ret) >= 20 AND var_pop(mkt) > 0 THEN covar_pop(ret, mkt) / var_pop(mkt) END AS beta
+FROM j GROUP BY "Company"
 """
 
 TOP_MOVERS_DAILY_SQL = f"""
