@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +30,12 @@ def cursors_with_log(spark: SparkSession, base: str, log_path: str | None = None
     if log_path:
         try:
             logged = spark.read.schema(SCHEMAS["cursors"]).parquet(log_path)
-            cur = cur.unionByName(logged)
-        except Exception as err:  # the log folder does not exist before the first run
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+        except AnalysisException as err:
+            # Before the first run appends to it, the log folder does not exist.
+            if "PATH_NOT_FOUND" not in str(err):
                 raise
+        else:
+            cur = cur.unionByName(logged)
     return cur
 
 
