@@ -62,16 +62,26 @@ def ewma_volatility(returns: DataFrame, decay: float = EWMA_DECAY) -> DataFrame:
     return rows.select("Company", "Date", "log_ret", F.sqrt(var).alias("ewma_vol"))
 
 
-def _pivot_returns(returns: DataFrame, max_companies: int) -> tuple[DataFrame, list[str]]:
-    names = sorted(
-        r["Company"] for r in bounded_collect(
-            returns.where(F.col("ret").isNotNull()).select("Company").distinct(), max_companies, "companies with returns"
-        )
+MAX_RETURN_COMPANIES = 1_000_000
+PAIR_BLOCK = 512
+
+
+def _company_names(returns: DataFrame, max_companies: int) -> list[str]:
+    rows = bounded_collect(
+        returns.where(F.col("ret").isNotNull()).select("Company").distinct(), max_companies, "companies with returns"
+    )
+    return sorted(r["Company"] for r in rows)
+
+
+def _pivot_returns(returns: DataFrame, names: list[str]) -> DataFrame:
+    """One row per Date with a return column per company in ``names`` (columns c0, c1, ...)."""
+    wide = (
+        returns.where(F.col("ret").isNotNull() & F.col("Company").isin(names))
+        .groupBy("Date").pivot("Company", names).agg(F.first("ret"))
     )
-    wide = returns.where(F.col("ret").isNotNull()).groupBy("Date").pivot("Company", names).agg(F.first("ret"))
     # Pivot columns follow the order of ``names``; plain positional names avoid
     # quoting symbols that contain dots.
-    return wide.toDF("Date", *[f"c{i}" for i in range(len(names))]), names
+    return wide.toDF("Date", *[f"c{i}" for i in range(len(names))])
 
 
 PAIR_SUMS_SCHEMA = (
@@ -79,48 +89,74 @@ PAIR_SUMS_SCHEMA = (
 )
 
 
-def _partial_pair_sums(names: list[str]):
-    """Per task: masked Gram sums of the task's date rows for every company pair."""
+def _partial_pair_sums(a_names: list[str], b_names: list[str], same_block: bool):
+    """Per task: masked Gram sums of the task's date rows for company pairs (a, b).
+
+    Columns c0.. hold block ``a`` and, for two different blocks, block ``b``
+    follows. Within one block only pairs above the diagonal are kept.
+    """
     import numpy as np
     import pandas as pd
 
-    cols = [f"c{i}" for i in range(len(names))]
-    iu = np.triu_indices(len(names), k=1)
-    a_names = np.asarray(names, dtype=object)[iu[0]]
-    b_names = np.asarray(names, dtype=object)[iu[1]]
+    na = len(a_names)
+    a_cols = [f"c{i}" for i in range(na)]
+    b_cols = a_cols if same_block else [f"c{na + j}" for j in range(len(b_names))]
+    if same_block:
+        ia, ib = np.triu_indices(na, k=1)
+    else:
+        ia, ib = (g.ravel() for g in np.meshgrid(np.arange(na), np.arange(len(b_names)), indexing="ij"))
+    sym_a = np.asarray(a_names, dtype=object)[ia]
+    sym_b = np.asarray(b_names, dtype=object)[ib]
 
     def run(batches):
         acc = None
         for pdf in batches:
-            x = pdf[cols].to_numpy(dtype="float64", na_value=np.nan)
-            m = (~np.isnan(x)).astype("float64")
-            x0 = np.nan_to_num(x)
-            part = (m.T @ m, x0.T @ m, m.T @ x0, (x0 * x0).T @ m, m.T @ (x0 * x0), x0.T @ x0)
+            xa = pdf[a_cols].to_numpy(dtype="float64", na_value=np.nan)
+            xb = pdf[b_cols].to_numpy(dtype="float64", na_value=np.nan)
+            ma, mb = (~np.isnan(xa)).astype("float64"), (~np.isnan(xb)).astype("float64")
+            xa0, xb0 = np.nan_to_num(xa), np.nan_to_num(xb)
+            part = (ma.T @ mb, xa0.T @ mb, ma.T @ xb0, (xa0 * xa0).T @ mb, ma.T @ (xb0 * xb0), xa0.T @ xb0)
             acc = part if acc is None else tuple(p + q for p, q in zip(acc, part))
         if acc is None:
             return
-        n, sx, sy, sxx, syy, sxy = (g[iu] for g in acc)
+        n, sx, sy, sxx, syy, sxy = (g[ia, ib] for g in acc)
         yield pd.DataFrame({
-            "symbol_a": a_names, "symbol_b": b_names, "n": n.astype("int64"),
+            "symbol_a": sym_a, "symbol_b": sym_b, "n": n.astype("int64"),
             "sx": sx, "sy": sy, "sxx": sxx, "syy": syy, "sxy": sxy,
         })
 
     return run
 
 
-def return_correlation_matrix(returns: DataFrame, min_days: int = 20, max_companies: int = 2000) -> DataFrame:
+def return_correlation_matrix(returns: DataFrame, min_days: int = 20,
+                              max_companies: int = MAX_RETURN_COMPANIES, block: int = PAIR_BLOCK) -> DataFrame:
     """Pearson correlation of daily returns for every company pair with enough common days.
 
-    Returns are pivoted to one row per date (the company list is a bounded
-    dimension). Each task adds up masked Gram matrices of its date rows with
-    numpy and emits one partial-sum row per pair; Spark then sums the partials
-    per pair. No per-date pairs are materialised and the plan stays small.
+    Returns are pivoted to one row per date for a block of companies (or two
+    blocks); each task adds up masked Gram matrices of its date rows with numpy
+    and emits one partial-sum row per pair, and Spark sums the partials per
+    pair. Blocks keep every pivot a bounded width however many companies
+    there are; no per-date pairs are materialised.
     """
-    wide, names = _pivot_returns(returns, max_companies)
+    names = _company_names(returns, max_companies)
+    empty = "symbol_a string, symbol_b string, n bigint, correlation double"
     if len(names) < 2:
-        return returns.sparkSession.createDataFrame([], "symbol_a string, symbol_b string, n bigint, correlation double")
-    cols = [f"c{i}" for i in range(len(names))]
-    partial = wide.select(*cols).mapInPandas(_partial_pair_sums(names), PAIR_SUMS_SCHEMA)
+        return returns.sparkSession.createDataFrame([], empty)
+    blocks = [names[i:i + block] for i in range(0, len(names), block)]
+    parts = []
+    for i, a_names in enumerate(blocks):
+        for b_names in blocks[i:]:
+            same = b_names is a_names
+            cols = a_names if same else a_names + b_names
+            if same and len(a_names) < 2:
+                continue
+            wide = _pivot_returns(returns, cols)
+            parts.append(wide.drop("Date").mapInPandas(_partial_pair_sums(a_names, b_names, same), PAIR_SUMS_SCHEMA))
+    if not parts:
+        return returns.sparkSession.createDataFrame([], empty)
+    partial = parts[0]
+    for p in parts[1:]:
+        partial = partial.unionByName(p)
     sums = partial.groupBy("symbol_a", "symbol_b").agg(
         *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]
     )
