@@ -94,3 +94,13 @@ def test_common_mode_matches_html5_on_common_references(spark):
         clean_html(F.col("t")).alias("full"), clean_html(F.col("t"), "common").alias("common"))
     for r in df.collect():
         assert r["full"] == r["common"]
+
+
+def test_mention_chunks_keep_order(spark):
+    from tickpress.functions.dimensions import Company
+
+    comps = [Company(f"S{i:02d}", f"S{i:02d}", f"w{i:02d}x", True) for i in range(12)]
+    df = _one_col(spark, ["w11x w03x w07x", "none", None])
+    one = [r["m"] for r in df.select(mentioned_symbols(F.col("t"), comps).alias("m")).collect()]
+    chunked = [r["m"] for r in df.select(mentioned_symbols(F.col("t"), comps, chunk=5).alias("m")).collect()]
+    assert one == chunked == [["S03", "S07", "S11"], [], []]

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_COMPANIES = 5000
+MAX_COMPANIES = 100_000
 MAX_LEXICON_INLINE = 2000
 
 

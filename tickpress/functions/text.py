@@ -117,18 +117,26 @@ def mention_regex(pattern: str) -> str:
     return "(?iu)" + pattern
 
 
-def mentioned_symbols(col: Column, companies: list[Company]) -> Column:
+MENTION_CHUNK = 256
+
+
+def mentioned_symbols(col: Column, companies: list[Company], chunk: int = MENTION_CHUNK) -> Column:
     """Ascending list of symbols whose pattern matches somewhere in ``col``.
 
     Unanchored search, so a short stem also matches inside longer words. Null
-    or empty text mentions nothing.
+    or empty text mentions nothing. Companies are taken in symbol order in
+    chunks; each chunk's matches form a compact list and the lists are
+    concatenated, which keeps the order and bounds each expression's size.
     """
     searchable = F.coalesce(col, F.lit(""))
-    flags = [
-        F.when(searchable.rlike(mention_regex(c.pattern)), F.lit(c.symbol))
-        for c in sorted(companies, key=lambda c: c.symbol)
-    ]
-    if not flags:
+    ordered = sorted(companies, key=lambda c: c.symbol)
+    if not ordered:
         return F.array().cast("array<string>")
-    found = F.array_compact(F.array(*flags))
+    parts = [
+        F.array_compact(F.array(*[
+            F.when(searchable.rlike(mention_regex(c.pattern)), F.lit(c.symbol)) for c in ordered[i:i + chunk]
+        ]))
+        for i in range(0, len(ordered), chunk)
+    ]
+    found = parts[0] if len(parts) == 1 else F.concat(*parts)
     return F.when((col.isNull()) | (col == ""), F.array().cast("array<string>")).otherwise(found)
