@@ -18,7 +18,7 @@ DAMPING = 0.85
 
 
 def pagerank(pairs: DataFrame, damping: float = DAMPING, tol: float = 1e-9, max_iter: int = 1000,
-             check_every: int = 10) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """Ranks summing to 1 with rank(i) = (1-d)/N + d * sum_j rank(j) * w(i,j) / W(j).
 
     One step is a join of the edge shares to the current ranks and one
