@@ -1,8 +1,8 @@
 """Daily price and news analytics over a folder of input tables.
 
 Each function takes a session and the folder holding the tables and returns
-the result as a lazy DataFrame. ``build_daily_tables`` also writes the three
-derived tables when given an output location.
+the result as a DataFrame. ``run_build_daily_tables`` writes the bar-news
+table and its two summaries to an output location.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from tickpress.sources.sinks import overwrite_partitioned, overwrite_table
 from tickpress.sources.tables import read_table
 
 DEFAULT_START = B.DEFAULT_START
-# The attention report is drawn for one day; this is the last full week of the data set.
+# The attention report is drawn for one day; by default a day in the last full week of the data.
 DEFAULT_REPORT_DAY = _dt.date(2024, 4, 24)
 
 
