@@ -128,7 +128,7 @@ def feed_fetch_errors(spark: SparkSession, base: str) -> DataFrame:
 def run_feeds_to_news(spark: SparkSession, base: str, news_out: str, errors_out: str) -> tuple[DataFrame, DataFrame]:
     """Append parsed items to the raw news store (by fetch day) and rejects to an error table."""
     rows, errors = FD.feeds_to_news(read_table(spark, base, "feed_fetches"), read_table(spark, base, "feeds"))
-    rows.repartition("day").write.partitionBy("day").mode("append").parquet(news_out)
+    rows.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(news_out)
     errors.write.mode("append").parquet(errors_out)
     return rows, errors
 

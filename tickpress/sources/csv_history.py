@@ -27,13 +27,16 @@ def csv_schema(partitions: tuple[tuple[str, object], ...] = (("Company", StringT
 def land_ticks_csv(ticks: DataFrame, path: str, extra_partitions: tuple[str, ...] = ()) -> None:
     """Append rows as headed CSV, ``Time`` first, in a directory per company.
 
-    Rows are hash-partitioned by the directory keys first, so each directory
-    receives one file per write rather than one per input task.
+    Rows are rebalanced by the directory keys: adaptive execution clusters them
+    by directory and splits a company holding a large share of the rows over
+    several tasks. With ``extra_partitions`` (company-day slices) each slice
+    is written by one task, as one file.
     """
     keys = ["Company", *extra_partitions]
+    rows = ticks.select(*CSV_FIELDS, *keys)
+    rows = rows.repartition(*keys) if extra_partitions else rows.hint("rebalance", *keys)
     (
-        ticks.select(*CSV_FIELDS, *keys)
-        .repartition(*keys)
+        rows
         .write.partitionBy(*keys)
         .options(**CSV_OPTIONS)
         .mode("append")

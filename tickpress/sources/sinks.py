@@ -1,6 +1,9 @@
 """Writers for derived tables.
 
 Tables are Parquet folders, optionally registered in the session catalog.
+Partitioned writes use the ``rebalance`` hint on the partition columns:
+adaptive execution then clusters rows by folder, merges small partitions and
+splits a skewed one, so a hot day or channel is written by several tasks.
 Partition replacement uses dynamic overwrite, which rewrites only the
 partitions present in the new data. A full-table replacement that readers
 must see atomically writes a new version folder and then repoints the
@@ -15,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def append_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    """Append rows, one folder per partition value; rows are clustered by the keys first."""
-    df.repartition(*by).write.partitionBy(*by).mode("append").parquet(path)
+    """Append rows, one folder per partition value."""
+    df.hint("rebalance", *by).write.partitionBy(*by).mode("append").parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay as they are."""
     (
-        df.repartition(*by).write.partitionBy(*by)
+        df.hint("rebalance", *by).write.partitionBy(*by)
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .parquet(path)
@@ -32,7 +35,7 @@ def replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
 def overwrite_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
     """Replace the whole table, partitioned by ``by``."""
     (
-        df.repartition(*by).write.partitionBy(*by)
+        df.hint("rebalance", *by).write.partitionBy(*by)
         .option("partitionOverwriteMode", "static")
         .mode("overwrite")
         .parquet(path)
