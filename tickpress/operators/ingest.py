@@ -175,3 +175,54 @@ SELECT DISTINCT "Datetime",
        THEN try_strptime(substr("Datetime", 1, 19), '%Y-%m-%d %H:%M:%S') + INTERVAL 6 HOUR END AS "Time"
 FROM quote_polls
 """
+
+# Polls of configured companies with their landing-clock Time.
+LANDED_POLLS_SQL = r"""
+SELECT *, CASE WHEN regexp_full_match("Datetime", '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}')
+               THEN try_strptime(substr("Datetime", 1, 19), '%Y-%m-%d %H:%M:%S') + INTERVAL 6 HOUR END AS "Time"
+FROM quote_polls WHERE "Company" IN (SELECT symbol FROM companies WHERE symbol IS NOT NULL)
+"""
+
+# Latest poll per bar; ties by greatest Close (nulls last), then the other values.
+RESOLVE_POLLS_SQL = """row_number() OVER (PARTITION BY "Company", "Time" ORDER BY poll_time DESC,
+  "Close" DESC NULLS LAST, "Volume" DESC NULLS LAST, "High" DESC NULLS LAST, "Low" DESC NULLS LAST,
+  "Open" DESC NULLS LAST, "Dividends" DESC NULLS LAST, "Stock_Splits" DESC NULLS LAST)"""
+
+INGEST_TICK_INCREMENT_SQL = f"""
+WITH p AS ({LANDED_POLLS_SQL}),
+c AS (SELECT "Company", max(last_time) AS cur FROM cursors GROUP BY "Company"),
+k AS (SELECT p.* FROM p LEFT JOIN c USING ("Company")
+      WHERE (c.cur IS NULL OR p."Time" > c.cur) AND p."Time" <= TIMESTAMP '2024-04-27 00:00:00'),
+r AS (SELECT *, {RESOLVE_POLLS_SQL} AS rn FROM k)
+SELECT "Company", "Time", CAST("Time" AS DATE) AS "Date", "Open", "High", "Low", "Close", "Volume",
+       "Dividends", "Stock_Splits"
+FROM r WHERE rn = 1
+"""
+
+ADVANCE_CURSORS_SQL = f"""
+WITH inc AS ({INGEST_TICK_INCREMENT_SQL}),
+o AS (SELECT "Company", max(last_time) AS old FROM cursors GROUP BY "Company"),
+n AS (SELECT "Company", max("Time") AS new FROM inc GROUP BY "Company")
+SELECT "Company", greatest(CAST(o.old AS TIMESTAMP), n.new) AS cursor,
+       n.new IS NOT NULL AND (o.old IS NULL OR n.new > CAST(o.old AS TIMESTAMP)) AS changed
+FROM o FULL OUTER JOIN n USING ("Company")
+"""
+
+BACKFILL_TICK_HISTORY_SQL = f"""
+WITH p AS ({LANDED_POLLS_SQL}),
+k AS (SELECT * FROM p WHERE CAST("Time" AS DATE) >= DATE '2024-03-30' AND CAST("Time" AS DATE) < DATE '2024-04-27'),
+r AS (SELECT *, {RESOLVE_POLLS_SQL} AS rn FROM k)
+SELECT CAST("Time" AS DATE) AS slice_day, "Company", "Time", "Open", "High", "Low", "Close", "Volume",
+       "Dividends", "Stock_Splits"
+FROM r WHERE rn = 1
+"""
+
+UPSERT_TICK_HISTORY_SQL = f"""
+WITH inc AS ({INGEST_TICK_INCREMENT_SQL})
+SELECT "Date", "Company", CAST("Time" AS TIMESTAMP) AS "Time", "Open", "High", "Low", "Close", "Volume",
+       "Dividends", "Stock_Splits"
+FROM ticks t
+WHERE NOT EXISTS (SELECT 1 FROM inc i WHERE i."Company" = t."Company" AND i."Time" = CAST(t."Time" AS TIMESTAMP))
+UNION ALL
+SELECT "Date", "Company", "Time", "Open", "High", "Low", "Close", "Volume", "Dividends", "Stock_Splits" FROM inc
+"""

@@ -60,3 +60,15 @@ def read_csv_history(spark: SparkSession, path: str,
     )
     best = raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return best.select(F.to_date("Time").cast(DateType()).alias("Date"), "Company", "Time", *PRICE_FIELDS)
+
+
+# Reference SQL (DuckDB dialect): tick history as read back after landing every
+# ticks row, one row per (Company, Time) chosen as described above.
+LAND_TICKS_CSV_HISTORY_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY "Company", "Time" ORDER BY "Close" DESC NULLS LAST,
+             "Volume" DESC NULLS LAST, "Open" DESC NULLS LAST, "High" DESC NULLS LAST, "Low" DESC NULLS LAST,
+             "Dividends" DESC NULLS LAST, "Stock_Splits" DESC NULLS LAST) AS rn FROM ticks)
+SELECT CAST("Time" AS DATE) AS "Date", "Company", "Time", "Open", "High", "Low", "Close", "Volume",
+       "Dividends", "Stock_Splits"
+FROM r WHERE rn = 1
+"""
