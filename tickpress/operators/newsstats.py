@@ -168,3 +168,24 @@ SELECT channel_code, day, CAST(sum(c) AS BIGINT) AS rows, count(*) AS items, cou
        count(*) FILTER (WHERE description IS NULL OR description = '') AS empty_items
 FROM i GROUP BY channel_code, day
 """
+
+# A feed date text column "pubDate" to a UTC instant (weekday ignored, GMT/UTC or numeric zone; ISO with Z or offset).
+PUB_DATE_SQL_EXPR = r"""CASE
+  WHEN regexp_full_match(trim("pubDate"), '[A-Za-z]{3}, \d{1,2} [A-Za-z]{3} \d{4} \d{2}:\d{2}:\d{2} (GMT|UTC|[+-]\d{4})')
+  THEN try_strptime(regexp_replace(regexp_replace(trim("pubDate"), '^[A-Za-z]{3}, ', ''), '(GMT|UTC)$', '+0000'),
+                    '%d %b %Y %H:%M:%S %z')
+  WHEN regexp_full_match(trim("pubDate"), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})')
+  THEN try_strptime(regexp_replace(trim("pubDate"), 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S%z') END"""
+
+PARSE_PUB_DATES_SQL = f"""
+SELECT "pubDate", {PUB_DATE_SQL_EXPR} AS published_at
+FROM (SELECT DISTINCT "pubDate" FROM news_items)
+"""
+
+HOURLY_NEWS_HEATMAP_SQL = f"""
+WITH d AS (SELECT DISTINCT title, link, description, "pubDate", channel_code, day FROM news_items),
+t AS (SELECT {PUB_DATE_SQL_EXPR} AS ts FROM d)
+SELECT CAST(isodow(ts AT TIME ZONE 'UTC') AS INTEGER) AS weekday, CAST(hour(ts AT TIME ZONE 'UTC') AS INTEGER) AS hour,
+       count(*) AS items
+FROM t WHERE ts IS NOT NULL GROUP BY ALL
+"""
