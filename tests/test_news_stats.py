@@ -153,3 +153,30 @@ def test_fetch_error_summary(spark):
                                    "url string, day date, reason string")
     got = sorted(tuple(r) for r in FD.fetch_error_summary(errors).collect())
     assert got == [("u1", day, "malformed", 2), ("u2", day, "unregistered", 1)]
+
+
+def test_weekly_channel_tone_matches_python(spark, enriched):
+    got = {(r["channel_code"], r["week_start"]): r for r in S.sentiment_by_channel_week(enriched).collect()}
+    groups = {}
+    for r in enriched.select("channel_code", "day", "sentiment").collect():
+        week = r["day"] - dt.timedelta(days=r["day"].weekday())
+        groups.setdefault((r["channel_code"], week), []).append(r["sentiment"])
+    assert set(got) == set(groups)
+    for key, vals in groups.items():
+        scores = [v for v in vals if v is not None]
+        row = got[key]
+        assert row["items"] == len(vals)
+        if scores:
+            assert row["mean_sentiment"] == pytest.approx(sum(scores) / len(scores))
+            assert row["negative_share"] == pytest.approx(sum(v < 0 for v in scores) / len(scores))
+        else:
+            assert row["mean_sentiment"] is None and row["negative_share"] is None
+
+
+def test_topic_clusters_cover_items(spark, sf, enriched):
+    from tickpress.operators.models import news_topic_clusters
+
+    got = news_topic_clusters(enriched, ["good", "bad"], k=4).collect()
+    assert len(got) == enriched.where("description IS NOT NULL").count()
+    assert {r["topic"] for r in got} <= {0, 1, 2, 3}
+    assert all(r["topic_terms"] and len(r["topic_terms"]) <= 5 for r in got)
