@@ -116,3 +116,24 @@ def test_correlation_guards(spark):
     assert r["n"] == 3 and r["correlation"] == pytest.approx(0.9933992677987828)
     one = spark.createDataFrame([(1.0, 2.0)], "a double, b double")
     assert R.correlation_report(one, "a", "b").first()["correlation"] is None
+
+
+def test_news_event_returns_as_of_matches_python(spark, sf):
+    import bisect
+
+    got = {(r["link"], r["published_at"], r["symbol"]): r for r in daily.news_event_returns(spark, sf).collect()}
+    from tickpress.operators import returns as RT
+    rets = RT.daily_returns(daily.daily_bars(spark, sf)).collect()
+    by_company = {}
+    for r in sorted(rets, key=lambda r: r["Date"]):
+        by_company.setdefault(r["Company"], []).append((r["Date"], r["ret"]))
+    assert got
+    for (link, published, symbol), row in got.items():
+        bars = by_company.get(symbol, [])
+        dates = [d for d, _ in bars]
+        i = bisect.bisect_left(dates, row["pub_date"])
+        want_bar = bars[i] if i < len(bars) else (None, None)
+        want_next = bars[i + 1] if i + 1 < len(bars) else (None, None)
+        assert (row["bar_date"], row["ret_bar"]) == want_bar
+        assert (row["next_date"], row["ret_next"]) == want_next
+        assert row["pub_date"] == published.date()
