@@ -137,3 +137,19 @@ def test_news_event_returns_as_of_matches_python(spark, sf):
         assert (row["bar_date"], row["ret_bar"]) == want_bar
         assert (row["next_date"], row["ret_next"]) == want_next
         assert row["pub_date"] == published.date()
+
+
+def test_split_adjustment_and_actions(spark):
+    def tick(day, h, o, div=0.0, split=0.0):
+        return (dt.date(2024, 1, day), "A", dt.datetime(2024, 1, day, h), o, o, o, o, 1.0, div, split)
+
+    ticks = spark.createDataFrame([
+        tick(8, 10, 120.0), tick(9, 10, 60.0, split=2.0), tick(10, 10, 60.0), tick(11, 10, 20.0, div=0.5, split=3.0),
+        tick(11, 11, 20.0, split=3.0),
+    ], SCHEMAS["ticks"])
+    actions = {(r["Date"].day, r["kind"]): (r["amount"], r["rows"], r["first_time"].hour)
+               for r in B.corporate_actions(ticks).collect()}
+    assert actions == {(9, "split"): (2.0, 1, 10), (11, "dividend"): (0.5, 1, 10), (11, "split"): (3.0, 2, 10)}
+    bars = B.daily_bars(ticks, "2024-01-01")
+    got = {r["Date"].day: (r["factor"], r["Close"]) for r in B.split_adjusted_bars(bars, B.corporate_actions(ticks)).collect()}
+    assert got == {8: (6.0, 20.0), 9: (3.0, 20.0), 10: (3.0, 20.0), 11: (1.0, 20.0)}
