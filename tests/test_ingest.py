@@ -129,3 +129,13 @@ def test_upsert_replaces_keys(spark):
     assert len(out) == 4
     assert sorted((r["Company"], r["Time"].minute, r["Close"]) for r in out) == [
         ("A", 0, 1.0), ("A", 0, 1.0), ("A", 1, 2.0), ("a", 1, 1.0)]
+
+
+def test_cursor_ties_on_written_at_are_not_moves_back(spark):
+    w = dt.datetime(2024, 1, 10, 1)
+    cursors = spark.createDataFrame(
+        [("A", dt.datetime(2024, 1, 10), w), ("A", dt.datetime(2024, 1, 9), w),
+         ("B", dt.datetime(2024, 1, 10), w), ("B", dt.datetime(2024, 1, 9), w + dt.timedelta(seconds=1))],
+        SCHEMAS["cursors"])
+    got = {r["Company"]: r["moved_back"] for r in I.cursor_status(cursors, "2024-01-11 00:00:00").collect()}
+    assert got == {"A": False, "B": True}
