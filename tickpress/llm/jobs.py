@@ -7,9 +7,12 @@ be compared cheaply.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickpress.llm.bpe import decode_ids, encode_text
 from tickpress.llm.sharding import shard_by_bytes
 
 
@@ -32,3 +35,17 @@ def shard_documents(spark: SparkSession, folder: str, shards: int = 16) -> DataF
     return shard_by_bytes(rows, "size", "text_hash", "doc_id", shards).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def encode_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Token count, ids and decoded text of every document, the latter two as digests.
+
+    ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = table(spark, folder, "documents").select("doc_id", encode_text(F.col("text"), path).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(decode_ids(F.col("ids"), path), 256).alias("decoded_sha256"))
