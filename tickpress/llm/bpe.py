@@ -15,14 +15,17 @@ import json
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickpress.llm.frames import map_slices, own_columns
+
 # White space by str.split() that the tokenizer's patterns treat as symbols.
 SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 # Texts between white space up to this length are remembered with their ids ...
@@ -84,6 +87,7 @@ class Tokenizer:
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
         self.reach = lookahead(merges, suffix)
         self.pieces = {i: t for t, i in vocab.items()} | {i: t for t, i in self.specials.items()}
+        self.spaced = {i: " " + t for i, t in self.pieces.items()}
         self.suffix, self.joined = suffix, spec["decoder"] is None
         self.bytes = {s: b for b, s in symbols.items()}
         self.seen: dict[str, tuple[int, ...]] = {}
@@ -91,12 +95,12 @@ class Tokenizer:
 
     def _merge(self, ids: list[int]) -> list[int]:
         """Applies the merges in order of rank, the leftmost first, to one window of symbols."""
-        rank, none = self.ranks.get, len(self.merged)
+        rank, merged, none = self.ranks.get, self.merged, len(self.merged)
         ranks = [rank(pair, none) for pair in zip(ids, ids[1:])]
         while ranks and (best := min(ranks)) < none:
             at = ranks.index(best)
-            ids[at:at + 2] = [self.merged[best]]
-            del ranks[at]
+            ids[at] = merged[best]
+            del ids[at + 1], ranks[at]
             if at:
                 ranks[at - 1] = rank((ids[at - 1], ids[at]), none)
             if at < len(ranks):
@@ -169,13 +173,10 @@ class Tokenizer:
 
         A file without a decoder shows its vocabulary entries with a space between them.
         """
-        if self.joined:
-            gap = ""
-            for i in ids:
-                yield gap + self.pieces[i]
-                gap = " "
-        else:
-            yield from self.read(ids)
+        if not self.joined:
+            return self.read(ids)
+        pieces = map(self.spaced.__getitem__, ids)
+        return chain((piece[1:] for piece in islice(pieces, 1)), pieces)
 
     def read(self, ids: Iterable[int]) -> Iterator[str]:
         """Readable text, one piece for each id: byte symbols become UTF-8, word ends a space.
@@ -202,21 +203,17 @@ def load(path: str) -> Tokenizer:
     return Tokenizer(path)
 
 
-def encode_text(text: Column, path: str) -> Column:
-    """Array of token ids of each whole text; a null or empty text gives an empty array."""
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        tokenizer = load(path)
-        return pd.Series([np.fromiter(tokenizer.encode(t or ""), np.int32) for t in texts], dtype=object)
-
-    return encode.asNondeterministic()(text)  # planned once, however often its result is used
+def encode_texts(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: ``doc_id``, ``ids`` of the whole text and ``decoded``, what they decode to.
 
-
-def decode_ids(ids: Column, path: str) -> Column:
-    """Text of each array of ids, by the file's own decoder; null for null."""
-    @F.pandas_udf("string")
-    def decode(batch: pd.Series) -> pd.Series:
+    ``path`` names the tokenizer file on every executor. A null or empty text has no
+    ids and decodes to an empty text. Repeated documents each get their row.
+    """
+    def encode(rows: pd.DataFrame) -> pd.DataFrame:
         tokenizer = load(path)
-        return pd.Series([None if i is None else "".join(tokenizer.decode(i.tolist())) for i in batch], dtype=object)
+        ids = [np.fromiter(tokenizer.encode(t or ""), np.int32) for t in rows["text"]]
+        return pd.DataFrame({"doc_id": rows["doc_id"], "ids": pd.Series(ids, rows.index, object),
+                             "decoded": ["".join(tokenizer.decode(i.tolist())) for i in ids]})
 
-    return decode(ids)
+    return map_slices(own_columns(docs, doc_id=doc_id, text=text).withColumn("doc_id", F.col("doc_id").cast("long")),
+                      encode, doc_id=pa.int64(), ids=pa.list_(pa.int32()), decoded=pa.string())

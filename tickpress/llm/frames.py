@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Iterator
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+# Rows that a Python function gets and returns at a time, so that workers stay small.
+SLICE = 256
 
 
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -30,3 +37,20 @@ def own_columns(df: DataFrame, **columns: str) -> DataFrame:
     operator's own names and keeps them out of every shuffle.
     """
     return df.select(*[df[source].alias(name) for name, source in columns.items()])
+
+
+def map_slices(df: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], **columns: pa.DataType) -> DataFrame:
+    """``function`` applied to a few rows at a time; ``columns`` names and types what it returns.
+
+    Unlike a pandas UDF, whose result has as many rows as Spark's whole batch, this
+    holds the results of one slice only: whole texts and their tokens can be large.
+    """
+    schema = pa.schema(columns.items())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE):
+                found = function(batch.slice(start, SLICE).to_pandas())
+                yield pa.RecordBatch.from_pandas(found, schema, preserve_index=False)
+
+    return df.mapInArrow(run, from_arrow_schema(schema))

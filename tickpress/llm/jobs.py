@@ -12,8 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpress.llm.bpe import decode_ids, encode_text
+from tickpress.llm.bpe import encode_texts
+from tickpress.llm.secrets import scan_secrets
 from tickpress.llm.sharding import shard_by_bytes
+from tickpress.llm.simhash import near_duplicates
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,9 +45,36 @@ def encode_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
     ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = table(spark, folder, "documents").select("doc_id", encode_text(F.col("text"), path).alias("ids"))
-    return encoded.select(
+    return encode_texts(table(spark, folder, "documents"), path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), path), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts by pattern, and the spans found.
+
+    A document's source is its owner; the source's texts in one language stand for a repository.
+    """
+    docs = table(spark, folder, "documents").withColumn("repository", F.concat_ws("/", "source", "lang"))
+    spans = F.col("spans")
+    base = F.filter(spans, lambda s: s["kind"] != "owned")
+
+    def listed(found):
+        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+    return scan_secrets(docs, repository="repository").select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(spans).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str, shingle: int = 3, radius: int = 2) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    found = near_duplicates(table(spark, folder, "documents"), shingle, radius)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
