@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpress.llm.bpe import encode_texts
+from tickpress.llm.quality import score_quality
 from tickpress.llm.secrets import scan_secrets
 from tickpress.llm.sharding import shard_by_bytes
 from tickpress.llm.simhash import near_duplicates
@@ -78,3 +79,20 @@ def near_duplicate_documents(spark: SparkSession, folder: str, shingle: int = 3,
     """SimHash fingerprint and near-duplicate group of every document."""
     found = near_duplicates(table(spark, folder, "documents"), shingle, radius)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+# Documents with a lower quality score are rejected.
+QUALITY_THRESHOLD = 0.7
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fixed quarter of all documents, whose labels are for measuring only."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels that aren't held out."""
+    scored = score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"),
+                           learn=~held_out(F.col("doc_id")))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
