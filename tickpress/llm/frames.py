@@ -54,3 +54,11 @@ def map_slices(df: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame],
                 yield pa.RecordBatch.from_pandas(found, schema, preserve_index=False)
 
     return df.mapInArrow(run, from_arrow_schema(schema))
+
+
+def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` marked for broadcast if it has ``rows`` rows at most; else left to a shuffled join.
+
+    Counts ``df``, so pass a written table. Its rows should be narrow.
+    """
+    return F.broadcast(df) if df.count() <= rows else df

@@ -7,12 +7,18 @@ be compared cheaply.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpress.llm.bpe import encode_texts
+from tickpress.llm.chat import format_replies, read_chat, turns_as_replies, unescape
+from tickpress.llm.decontamination import find_leaks
+from tickpress.llm.frames import map_slices
 from tickpress.llm.quality import score_quality
 from tickpress.llm.secrets import scan_secrets
 from tickpress.llm.sharding import shard_by_bytes
@@ -96,3 +102,31 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
                            learn=~held_out(F.col("doc_id")))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def leaking_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat a passage of a benchmark item, with the item and the share of equal words."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def format_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of all formatted conversations, read back from the formatted text."""
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
+
+    def read(rows: pd.DataFrame) -> pd.DataFrame:
+        turns = [read_chat(text) for text in rows["text"]]
+        learned = ["".join(unescape(text[s["start"]:s["end"]]) for s in spans)
+                   for text, spans in zip(rows["text"], rows["learned"], strict=True)]
+        return pd.DataFrame({
+            "conv_id": [int(root.rpartition(":")[0]) for root in rows["root"]],
+            "n_turns": [len(t) for t in turns],
+            "turns_sha256": [digest("".join(f"{role}\n{text}\n" for role, text in t)) for t in turns],
+            "loss_chars": [len(t) for t in learned],
+            "loss_sha256": [digest(t) for t in learned],
+            "formatted_chars": [len(t) for t in rows["text"]],
+        })
+
+    return map_slices(
+        format_replies(turns_as_replies(conversations)), read, conv_id=pa.int64(), n_turns=pa.int64(),
+        turns_sha256=pa.string(), loss_chars=pa.int64(), loss_sha256=pa.string(), formatted_chars=pa.int64())
