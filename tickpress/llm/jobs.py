@@ -46,25 +46,28 @@ def shard_documents(spark: SparkSession, folder: str, shards: int = 16) -> DataF
         F.lit(None).cast("int").alias("grown_shard"))
 
 
-def encode_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """Token count, ids and decoded text of every document, the latter two as digests.
+def tokenizer_file() -> str:
+    """The tokenizer used unless another is named, in the folder ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
-    ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``.
-    """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return encode_texts(table(spark, folder, "documents"), path).select(
+
+def encode_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Token count, ids and decoded text of every document, the latter two as digests."""
+    return encode_texts(table(spark, folder, "documents"), tokenizer or tokenizer_file()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Credentials in every document: counts by pattern, and the spans found.
+def with_repository(docs: DataFrame) -> DataFrame:
+    """Documents with a ``repository``: a source owns one for each language of its texts."""
+    return docs.withColumn("repository", F.concat_ws("/", "source", "lang"))
 
-    A document's source is its owner; the source's texts in one language stand for a repository.
-    """
-    docs = table(spark, folder, "documents").withColumn("repository", F.concat_ws("/", "source", "lang"))
+
+def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts by pattern, and the spans found."""
+    docs = with_repository(table(spark, folder, "documents"))
     spans = F.col("spans")
     base = F.filter(spans, lambda s: s["kind"] != "owned")
 
@@ -81,7 +84,12 @@ def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
         listed(spans).alias("spans"))
 
 
-def near_duplicate_documents(spark: SparkSession, folder: str, shingle: int = 3, radius: int = 2) -> DataFrame:
+# Words in a shingle, and bits by which fingerprints of near-duplicates may differ.
+SHINGLE, RADIUS = 3, 2
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str, shingle: int = SHINGLE,
+                             radius: int = RADIUS) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = near_duplicates(table(spark, folder, "documents"), shingle, radius)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
