@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,3 +63,19 @@ def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
     Counts ``df``, so pass a written table. Its rows should be narrow.
     """
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few links as join what the links (a, b) join: each value with the least of its group."""
+    values, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = ends[:len(a)], ends[len(a):]
+    label = np.arange(len(values))
+    while True:
+        before = label.copy()
+        least = np.minimum(label[x], label[y])
+        np.minimum.at(label, x, least)
+        np.minimum.at(label, y, least)
+        label = label[label]
+        if (label == before).all():
+            joined = label != np.arange(len(values))
+            return values[joined], values[label[joined]]

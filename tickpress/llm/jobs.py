@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from tickpress.llm.bpe import encode_texts
 from tickpress.llm.chat import format_replies, read_chat, turns_as_replies, unescape
 from tickpress.llm.decontamination import find_leaks
+from tickpress.llm.embeddings import link_embeddings
 from tickpress.llm.frames import map_slices
+from tickpress.llm.html import main_text
 from tickpress.llm.quality import score_quality
 from tickpress.llm.secrets import scan_secrets
 from tickpress.llm.sharding import shard_by_bytes
@@ -138,3 +140,14 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     return map_slices(
         format_replies(turns_as_replies(conversations)), read, conv_id=pa.int64(), n_turns=pa.int64(),
         turns_sha256=pa.string(), loss_chars=pa.int64(), loss_sha256=pa.string(), formatted_chars=pa.int64())
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str, threshold: float = 0.93) -> DataFrame:
+    """Links and near-duplicate group of every embedding; the first of each group is kept."""
+    return link_embeddings(table(spark, folder, "embeddings"), threshold).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickpress.llm.frames import map_slices, own_columns
+from tickpress.llm.frames import map_slices, own_columns, stars
 from tickpress.operators.components import connected_components
 from tickpress.session import cut_lineage
 
@@ -72,22 +72,6 @@ def _steps(radius: int) -> list[int]:
     return sorted(v for v in values if v > 0)
 
 
-def _stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """As few links as join what the links (a, b) join: each value with the least of its group."""
-    values, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    x, y = ends[:len(a)], ends[len(a):]
-    label = np.arange(len(values))
-    while True:
-        before = label.copy()
-        least = np.minimum(label[x], label[y])
-        np.minimum.at(label, x, least)
-        np.minimum.at(label, y, least)
-        label = label[label]
-        if (label == before).all():
-            joined = label != np.arange(len(values))
-            return values[joined], values[label[joined]]
-
-
 def _compare(home: np.ndarray, others: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     step = max(1, PAIRS // len(home))
     for start in range(0, len(others), step):
@@ -123,7 +107,7 @@ def _links(radius: int):
                 if start + n < end:
                     found += _compare(home, values[start + n:end], radius)
             if found:
-                a, b = _stars(*(np.concatenate(side) for side in zip(*found)))
+                a, b = stars(*(np.concatenate(side) for side in zip(*found)))
                 yield pd.DataFrame({"a": a, "b": b})
 
     return compare
