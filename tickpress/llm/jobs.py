@@ -22,6 +22,7 @@ from tickpress.llm.embeddings import link_embeddings
 from tickpress.llm.frames import map_slices
 from tickpress.llm.html import main_text
 from tickpress.llm.quality import score_quality
+from tickpress.llm.repeats import remove_repeats
 from tickpress.llm.secrets import scan_secrets
 from tickpress.llm.sharding import shard_by_bytes
 from tickpress.llm.simhash import near_duplicates
@@ -151,3 +152,11 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str, threshold: float
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str, length: int = 200) -> DataFrame:
+    """Every document without the passages of ``length`` bytes or more that occur more than once."""
+    found = remove_repeats(table(spark, folder, "documents"), length)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
