@@ -60,9 +60,9 @@ def lookahead(merges: list[tuple[str, str]], suffix: str) -> int:
     formed: dict[str, int] = defaultdict(lambda: 1)
     taken: dict[str, int] = defaultdict(int)
     for left, right in merges:
-        reach = max(formed[left], length(left) + max(formed[right], taken[left], length(right) + taken[right]))
-        formed[left + right] = max(formed[left + right], reach)
-        taken[left] = max(taken[left], formed[right])
+        beyond = max(formed[right], length(right) + taken[right], taken[left])
+        formed[left + right] = max(formed[left + right], formed[left], length(left) + beyond)
+        taken[left] = beyond
     return max((max(reach, length(t) + taken[t]) for t, reach in list(formed.items())), default=1)
 
 
