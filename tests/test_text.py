@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 from tickpress.functions.dimensions import lexicon_from_rows, matchable_companies
 from tickpress.functions.text import clean_html, mentioned_symbols, sentiment
-from tickpress.operators.news import sentiment_by_join
 
 # Weights for hand-written scoring cases.
 LEXICON_ROWS = [
@@ -56,16 +55,13 @@ def test_sentiment_is_clamped(spark):
     assert got == 1.0
 
 
-def test_join_scorer_matches_inline(spark):
-    lex_df = spark.createDataFrame(LEXICON_ROWS)
-    lex = lexicon_from_rows(LEXICON_ROWS)
-    texts = ["very good", "not good", "great but bad", "flat", None, "bad bad very great", "no words here"]
-    df = _one_col(spark, texts)
-    inline = {r["t"]: r["s"] for r in df.select("t", sentiment(F.col("t"), lex).alias("s")).collect()}
-    joined = {r["t"]: r["s"] for r in sentiment_by_join(df, "t", lex_df, "s").collect()}
-    assert inline.keys() == joined.keys()
-    for k in inline:
-        assert (inline[k] is None and joined[k] is None) or inline[k] == pytest.approx(joined[k])
+def test_large_lexicon_scores_the_same(spark):
+    many = LEXICON_ROWS + [{"word": f"filler{chr(97 + i % 26)}{'x' * (i // 26)}", "kind": "polarity", "weight": 0.1}
+                           for i in range(5000)]
+    texts = _one_col(spark, ["very good", "not good", "great but bad", "flat", None, "no words here"])
+    small, large = ([r["s"] for r in texts.select(sentiment(F.col("t"), lexicon_from_rows(rows)).alias("s")).collect()]
+                    for rows in (LEXICON_ROWS, many))
+    assert small == large
 
 
 def test_mentions_unanchored_case_insensitive(spark):

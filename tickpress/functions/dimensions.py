@@ -1,30 +1,19 @@
 """Small dimension tables turned into driver-side constants.
 
 The company list and the sentiment lexicon are dimensions: their size follows
-the number of listed companies or words, not the fact tables. They are pulled
-to the driver only after a size check, and become literal expressions that
-every executor evaluates in place (the same effect as a broadcast).
+the number of listed companies or of words in a language, not the fact tables, so
+they fit the driver at any scale. They become literal expressions that every
+executor evaluates in place (the same effect as a broadcast).
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_COMPANIES = 100_000
-MAX_LEXICON_INLINE = 2000
-
-
-def bounded_collect(df: DataFrame, limit: int, what: str) -> list:
-    """Collect at most ``limit`` rows; raise when the table is larger."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is not a small dimension")
-    return rows
-
-
 @dataclass(frozen=True)
 class Company:
     symbol: str
@@ -41,7 +30,7 @@ def company_rows(companies: DataFrame) -> list[Company]:
         "pattern",
         F.expr("try_reflect('java.util.regex.Pattern', 'compile', pattern) IS NOT NULL").alias("valid"),
     )
-    rows = bounded_collect(checked, MAX_COMPANIES, "companies")
+    rows = checked.collect()
     return sorted(
         (Company(r["symbol"], r["alias"], r["pattern"], bool(r["valid"])) for r in rows),
         key=lambda c: (c.symbol is None, c.symbol or ""),
@@ -85,16 +74,13 @@ def lexicon_from_rows(rows) -> Lexicon:
     return Lexicon(polarity, modifiers)
 
 
-def load_lexicon(lexicon: DataFrame, limit: int = MAX_LEXICON_INLINE) -> Lexicon:
-    return lexicon_from_rows(bounded_collect(lexicon.select("word", "kind", "weight"), limit, "lexicon"))
+def load_lexicon(lexicon: DataFrame) -> Lexicon:
+    return lexicon_from_rows(lexicon.select("word", "kind", "weight").collect())
 
 
-def literal_map(d: dict[str, float]):
-    """A map literal column; an empty dict gives an empty typed map."""
-    if not d:
-        return F.expr("map_from_arrays(array(), array())").cast("map<string,double>")
-    keys = sorted(d)
-    return F.map_from_arrays(
-        F.array(*[F.lit(k) for k in keys]),
-        F.array(*[F.lit(float(d[k])) for k in keys]),
-    )
+def lookup(values: dict[str, float], key: Column) -> Column:
+    """The value of ``key``, or null. Membership is a hashed set test, so misses cost little."""
+    if not values:
+        return F.lit(None).cast("double")
+    table = F.from_json(F.lit(json.dumps(values)), "map<string,double>")
+    return F.when(key.isin(sorted(values)), F.try_element_at(table, key))

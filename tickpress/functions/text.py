@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from tickpress.functions.dimensions import Company, Lexicon, literal_map
+from tickpress.functions.dimensions import Company, Lexicon, lookup
 
 # A tag: '<', one or more characters other than '>', then '>'.
 TAG_PATTERN = r"<[^>]+>"
@@ -84,15 +84,13 @@ def sentiment_from_tokens(tokens: Column, lexicon: Lexicon) -> Column:
     the previous token, the running sum and the hit count, so the token array
     is produced once per row.
     """
-    pol = literal_map(lexicon.polarity)
-    mod = literal_map(lexicon.modifiers)
     start = F.struct(
         F.lit(None).cast("string").alias("prev"), F.lit(0.0).alias("s"), F.lit(0).alias("n")
     )
 
     def step(acc, tok):
-        w = F.try_element_at(pol, tok)
-        factor = F.coalesce(F.try_element_at(mod, acc["prev"]), F.lit(1.0))
+        w = lookup(lexicon.polarity, tok)
+        factor = F.coalesce(lookup(lexicon.modifiers, acc["prev"]), F.lit(1.0))
         # greatest/least skip nulls, so the clamp applies to hits only.
         hit = F.when(w.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), w * factor)))
         return F.struct(

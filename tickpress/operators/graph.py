@@ -25,7 +25,8 @@ def pagerank(pairs: DataFrame, damping: float = DAMPING, tol: float = 1e-9, max_
     aggregation per target (each node also contributes a zero so that every
     node keeps a row). Every ``check_every`` steps the ranks are checkpointed
     and compared with the previous checkpoint; iteration stops once that
-    change, which bounds the last step's change, is under ``tol``.
+    change, which bounds the last step's change, is under ``tol``. Raises if
+    that takes more than ``max_iter`` steps.
     """
     spark = pairs.sparkSession
     directed = pairs.select(
@@ -57,5 +58,5 @@ def pagerank(pairs: DataFrame, damping: float = DAMPING, tol: float = 1e-9, max_
             ).first()[0]
             checked = ranks
             if change is not None and change < tol:
-                break
-    return ranks
+                return ranks
+    raise RuntimeError(f"PageRank has not converged to {tol} within {max_iter} steps")

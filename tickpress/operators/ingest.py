@@ -20,11 +20,12 @@ BACKFILL_DAYS = 28
 
 
 def _ts(value) -> Column:
+    """A time on the landing clock. Passed as text, so that the client's own time zone has no say."""
     if isinstance(value, Column):
         return value
     if isinstance(value, str):
         value = _dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp")
 
 
 def shift_tick_time(polls: DataFrame) -> DataFrame:

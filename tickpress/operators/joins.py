@@ -50,6 +50,14 @@ def daily_sentiment(joined: DataFrame) -> DataFrame:
     )
 
 
+def daily_mentions(enriched: DataFrame) -> DataFrame:
+    """Per news day and company: mean sentiment and count of the articles that mention it."""
+    return (
+        mention_pairs(enriched).groupBy(F.col("day").alias("Date"), F.col("symbol").alias("Company"))
+        .agg(F.avg("sentiment").alias("mean_sentiment"), F.count("description").alias("mention_count"))
+    )
+
+
 def price_sentiment_panel(spreads: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Days a company was in the news, with its price spreads; Date rendered as text."""
     return spreads.join(sentiment, ["Date", "Company"], "inner").select(

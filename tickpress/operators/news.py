@@ -12,13 +12,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickpress.functions.dimensions import (
-    MAX_LEXICON_INLINE,
-    Lexicon,
-    lexicon_from_rows,
-    matchable_companies,
-)
-from tickpress.functions.text import clean_html, letter_tokens, mentioned_symbols, sentiment
+from tickpress.functions.dimensions import Lexicon, load_lexicon, matchable_companies
+from tickpress.functions.text import clean_html, mentioned_symbols, sentiment
 from tickpress.sources.tables import NEWS_COLUMNS
 
 ENRICHED_COLUMNS = (
@@ -64,66 +59,10 @@ def clean_descriptions(news: DataFrame) -> DataFrame:
     )
 
 
-def _lexicon_or_frame(lexicon) -> Lexicon | DataFrame:
-    if isinstance(lexicon, Lexicon):
-        return lexicon
-    rows = lexicon.select("word", "kind", "weight").limit(MAX_LEXICON_INLINE + 1).collect()
-    if len(rows) > MAX_LEXICON_INLINE:
-        return lexicon
-    return lexicon_from_rows(rows)
-
-
-def with_sentiment(df: DataFrame, text_col: str, lexicon, out: str = "sentiment") -> DataFrame:
-    """Add the lexicon score of ``text_col``.
-
-    A lexicon small enough to inline becomes two map literals evaluated in
-    place. A larger one is joined: tokens are exploded with their predecessor,
-    hits found by an equi-join against the word list, and averaged per row.
-    """
-    lex = _lexicon_or_frame(lexicon)
-    if isinstance(lex, Lexicon):
-        return df.withColumn(out, sentiment(F.col(text_col), lex))
-    return sentiment_by_join(df, text_col, lex, out)
-
-
-def sentiment_by_join(df: DataFrame, text_col: str, lexicon: DataFrame, out: str = "sentiment") -> DataFrame:
-    """Join-based scorer for lexicons too large to inline; same result as ``sentiment``.
-
-    Scores are computed once per distinct text and joined back on the text,
-    which keeps the result deterministic if a task is recomputed.
-    """
-    texts = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    toks = texts.select("_text", letter_tokens(F.col("_text")).alias("_t"))
-    pairs = toks.select(
-        "_text",
-        F.posexplode("_t").alias("pos", "tok"),
-        "_t",
-    ).select("_text", "tok", F.when(F.col("pos") > 0, F.col("_t")[F.col("pos") - 1]).alias("prev"))
-    pol = lexicon.where(F.col("kind") == "polarity").select(
-        F.col("word").alias("tok"), F.col("weight").alias("w")
-    )
-    mod = lexicon.where(F.col("kind").isin("intensifier", "negator")).select(
-        F.col("word").alias("prev"),
-        F.when(F.col("kind") == "negator", F.lit(-0.5)).otherwise(F.col("weight")).alias("m"),
-    )
-    hits = (
-        pairs.join(pol, "tok")
-        .join(mod, "prev", "left")
-        .select(
-            "_text",
-            F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("w") * F.coalesce("m", F.lit(1.0)))).alias("h"),
-        )
-        .groupBy("_text")
-        .agg(F.avg("h").alias("_avg"))
-    )
-    return (
-        df.join(hits, df[text_col] == hits["_text"], "left")
-        .withColumn(
-            out,
-            F.when(F.col(text_col).isNull(), F.lit(None).cast("double")).otherwise(F.coalesce("_avg", F.lit(0.0))),
-        )
-        .drop("_text", "_avg")
-    )
+def with_sentiment(df: DataFrame, text_col: str, lexicon: Lexicon | DataFrame, out: str = "sentiment") -> DataFrame:
+    """Add the lexicon score of ``text_col``."""
+    words = lexicon if isinstance(lexicon, Lexicon) else load_lexicon(lexicon)
+    return df.withColumn(out, sentiment(F.col(text_col), words))
 
 
 def score_sentiment(news: DataFrame, lexicon) -> DataFrame:

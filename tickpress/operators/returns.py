@@ -2,17 +2,18 @@
 
 Daily bars are small: one row per company and trading day, so per-company
 windows hold at most a few thousand rows. Cross-company statistics avoid
-pairing rows per day: returns are pivoted into one row per date with a column
-per company and every pair's sums are accumulated in a single aggregation.
+pairing rows per day: matrix products over dates handle blocks of companies.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickpress.functions.dimensions import bounded_collect
 from tickpress.operators.bars import DAILY_BARS_SQL
+from tickpress.session import cut_lineage
 
 EWMA_DECAY = 0.94
 
@@ -48,126 +49,67 @@ def ewma_volatility(returns: DataFrame, decay: float = EWMA_DECAY) -> DataFrame:
     """Exponentially weighted volatility, updated bar by bar.
 
     The variance starts at the first squared log return and then follows
-    v = decay * v + (1 - decay) * r^2. The recursion is a left fold over the
-    company's squared returns so far, evaluated by a growing window.
+    v = decay * v + (1 - decay) * r^2, in one pass over a company's bars: one row per
+    trading day, a few thousand at most.
     """
-    rows = returns.where(F.col("log_ret").isNotNull())
-    w = Window.partitionBy("Company").orderBy("Date").rowsBetween(Window.unboundedPreceding, 0)
-    history = F.collect_list(F.col("log_ret") * F.col("log_ret")).over(w)
-    var = F.aggregate(
-        history,
-        F.lit(None).cast("double"),
-        lambda acc, x: F.when(acc.isNull(), x).otherwise(acc * decay + x * (1 - decay)),
-    )
-    return rows.select("Company", "Date", "log_ret", F.sqrt(var).alias("ewma_vol"))
-
-
-MAX_RETURN_COMPANIES = 1_000_000
-PAIR_BLOCK = 512
-
-
-def _company_names(returns: DataFrame, max_companies: int) -> list[str]:
-    rows = bounded_collect(
-        returns.where(F.col("ret").isNotNull()).select("Company").distinct(), max_companies, "companies with returns"
-    )
-    return sorted(r["Company"] for r in rows)
-
-
-def _pivot_returns(returns: DataFrame, names: list[str]) -> DataFrame:
-    """One row per Date with a return column per company in ``names`` (columns c0, c1, ...)."""
-    wide = (
-        returns.where(F.col("ret").isNotNull() & F.col("Company").isin(names))
-        .groupBy("Date").pivot("Company", names).agg(F.first("ret"))
-    )
-    # Pivot columns follow the order of ``names``; plain positional names avoid
-    # quoting symbols that contain dots.
-    return wide.toDF("Date", *[f"c{i}" for i in range(len(names))])
-
-
-PAIR_SUMS_SCHEMA = (
-    "symbol_a string, symbol_b string, n long, sx double, sy double, sxx double, syy double, sxy double"
-)
-
-
-def _partial_pair_sums(a_names: list[str], b_names: list[str], same_block: bool):
-    """Per task: masked Gram sums of the task's date rows for company pairs (a, b).
-
-    Columns c0.. hold block ``a`` and, for two different blocks, block ``b``
-    follows. Within one block only pairs above the diagonal are kept.
-    """
-    import numpy as np
-    import pandas as pd
-
-    na = len(a_names)
-    a_cols = [f"c{i}" for i in range(na)]
-    b_cols = a_cols if same_block else [f"c{na + j}" for j in range(len(b_names))]
-    if same_block:
-        ia, ib = np.triu_indices(na, k=1)
-    else:
-        ia, ib = (g.ravel() for g in np.meshgrid(np.arange(na), np.arange(len(b_names)), indexing="ij"))
-    sym_a = np.asarray(a_names, dtype=object)[ia]
-    sym_b = np.asarray(b_names, dtype=object)[ib]
-
-    def run(batches):
-        acc = None
-        for pdf in batches:
-            xa = pdf[a_cols].to_numpy(dtype="float64", na_value=np.nan)
-            xb = pdf[b_cols].to_numpy(dtype="float64", na_value=np.nan)
-            ma, mb = (~np.isnan(xa)).astype("float64"), (~np.isnan(xb)).astype("float64")
-            xa0, xb0 = np.nan_to_num(xa), np.nan_to_num(xb)
-            part = (ma.T @ mb, xa0.T @ mb, ma.T @ xb0, (xa0 * xa0).T @ mb, ma.T @ (xb0 * xb0), xa0.T @ xb0)
-            acc = part if acc is None else tuple(p + q for p, q in zip(acc, part))
-        if acc is None:
-            return
-        n, sx, sy, sxx, syy, sxy = (g[ia, ib] for g in acc)
-        yield pd.DataFrame({
-            "symbol_a": sym_a, "symbol_b": sym_b, "n": n.astype("int64"),
-            "sx": sx, "sy": sy, "sxx": sxx, "syy": syy, "sxy": sxy,
-        })
-
-    return run
-
-
-def return_correlation_matrix(returns: DataFrame, min_days: int = 20,
-                              max_companies: int = MAX_RETURN_COMPANIES, block: int = PAIR_BLOCK) -> DataFrame:
+    def update(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("Date")
+        variance = (rows["log_ret"] ** 2).ewm(alpha=1 - decay, adjust=False).mean()
+        return rows.assign(ewma_vol=np.sqrt(variance))
+
+    return returns.where(F.col("log_ret").isNotNull()).select("Company", "Date", "log_ret").groupBy(
+        "Company").applyInPandas(update, "Company string, Date date, log_ret double, ewma_vol double")
+
+
+# Companies in a block; one task correlates two blocks.
+PAIR_BLOCK = 256
+# Variance below this share of the mean square is rounding error of a constant series.
+CONSTANT = 1e-12
+
+
+def _correlations(min_days: int):
+    """Correlation of each pair of companies in two blocks, from masked Gram sums of their dates."""
+    def correlate(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        low, high = key
+        wide = rows.pivot(index="Date", columns=["block", "Company"], values="ret").sort_index(axis=1)
+        blocks, names = (wide.columns.get_level_values(i).to_numpy() for i in (0, 1))
+        values = wide.to_numpy(np.float64)
+        known = ~np.isnan(values)
+        centred = values - np.nanmean(values, axis=0)
+        centred[~known | (np.abs(centred) <= 1e-14 * np.abs(values))] = 0.0
+        mask = known.astype(np.float64)
+        n = mask.T @ mask
+        with np.errstate(divide="ignore", invalid="ignore"):
+            mean = centred.T @ mask / n  # of the row's company over the common days
+            square = (centred ** 2).T @ mask / n
+            variance = square - mean ** 2
+            variance[variance <= CONSTANT * square] = np.nan
+            found = (centred.T @ centred / n - mean * mean.T) / np.sqrt(variance * variance.T)
+        once = names[:, None] < names[None, :]
+        if low != high:
+            once = (blocks[:, None] != blocks[None, :]) & once
+        i, j = np.nonzero(once & (n >= min_days))
+        correlation = pd.Series(found[i, j]).astype(object).where(~np.isnan(found[i, j]), None)
+        return pd.DataFrame({"symbol_a": names[i], "symbol_b": names[j], "n": n[i, j].astype(np.int64),
+                             "correlation": correlation})
+
+    return correlate
+
+
+def return_correlation_matrix(returns: DataFrame, min_days: int = 20, block: int = PAIR_BLOCK) -> DataFrame:
     """Pearson correlation of daily returns for every company pair with enough common days.
 
-    Returns are pivoted to one row per date for a block of companies (or two
-    blocks); each task adds up masked Gram matrices of its date rows with numpy
-    and emits one partial-sum row per pair, and Spark sums the partials per
-    pair. Blocks keep every pivot a bounded width however many companies
-    there are; no per-date pairs are materialised.
+    Companies are hashed into blocks, and each pair of blocks is one group: its size
+    depends on the trading days, not on the number of companies. A pair is computed
+    once, by matrix products over the dates of both blocks. Returns are centred before
+    squares are taken; a series that is constant over the common days gives null.
     """
-    names = _company_names(returns, max_companies)
-    empty = "symbol_a string, symbol_b string, n bigint, correlation double"
-    if len(names) < 2:
-        return returns.sparkSession.createDataFrame([], empty)
-    blocks = [names[i:i + block] for i in range(0, len(names), block)]
-    parts = []
-    for i, a_names in enumerate(blocks):
-        for b_names in blocks[i:]:
-            same = b_names is a_names
-            cols = a_names if same else a_names + b_names
-            if same and len(a_names) < 2:
-                continue
-            wide = _pivot_returns(returns, cols)
-            parts.append(wide.drop("Date").mapInPandas(_partial_pair_sums(a_names, b_names, same), PAIR_SUMS_SCHEMA))
-    if not parts:
-        return returns.sparkSession.createDataFrame([], empty)
-    partial = parts[0]
-    for p in parts[1:]:
-        partial = partial.unionByName(p)
-    sums = partial.groupBy("symbol_a", "symbol_b").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]
-    )
-    n = F.col("n")
-    cov = F.col("sxy") / n - (F.col("sx") / n) * (F.col("sy") / n)
-    vx = F.col("sxx") / n - (F.col("sx") / n) ** 2
-    vy = F.col("syy") / n - (F.col("sy") / n) ** 2
-    return sums.where(n >= min_days).select(
-        "symbol_a", "symbol_b", F.col("n").cast("bigint").alias("n"),
-        F.when((vx > 1e-300) & (vy > 1e-300), F.try_divide(cov, F.sqrt(vx * vy))).alias("correlation"),
-    )
+    known = cut_lineage(returns.where(F.col("ret").isNotNull()).select("Company", "Date", "ret"))
+    blocks = -(-known.select("Company").distinct().count() // block) or 1
+    own = F.pmod(F.xxhash64("Company"), F.lit(blocks)).cast("int")
+    paired = known.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return paired.groupBy(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).applyInPandas(
+        _correlations(min_days), "symbol_a string, symbol_b string, n bigint, correlation double")
 
 
 def market_beta(returns: DataFrame, min_days: int = 20) -> DataFrame:

@@ -36,11 +36,6 @@ def shared_bars(spark: SparkSession, base: str, start=DEFAULT_START) -> DataFram
     return cut_lineage(daily_bars(spark, base, start), spark)
 
 
-def shared_enriched_news(spark: SparkSession, base: str) -> DataFrame:
-    """Enriched news materialised once (the hand-off table of the news job)."""
-    return cut_lineage(enriched_news(spark, base), spark)
-
-
 def enriched_news(spark: SparkSession, base: str, day=None) -> DataFrame:
     return N.enrich_news(
         read_table(spark, base, "news_items"),
@@ -59,22 +54,26 @@ def daily_spreads(spark: SparkSession, base: str, start=DEFAULT_START) -> DataFr
 
 
 def bars_with_news(spark: SparkSession, base: str, start=DEFAULT_START) -> DataFrame:
-    return J.bars_with_news(shared_bars(spark, base, start), shared_enriched_news(spark, base))
+    # Both sides are read twice: by the matches and by the search for bars without any.
+    return J.bars_with_news(shared_bars(spark, base, start), cut_lineage(enriched_news(spark, base), spark))
 
 
 def daily_sentiment(spark: SparkSession, base: str, start=DEFAULT_START) -> DataFrame:
-    return J.daily_sentiment(bars_with_news(spark, base, start))
+    """Mean sentiment and mention count of the days on which a company has both news and a bar."""
+    traded = daily_bars(spark, base, start).select("Date", "Company")
+    return J.daily_mentions(enriched_news(spark, base)).join(traded, ["Date", "Company"])
 
 
-def price_sentiment_panel(spark: SparkSession, base: str, start=DEFAULT_START,
-                          bars: DataFrame | None = None) -> DataFrame:
-    bars = bars if bars is not None else shared_bars(spark, base, start)
-    joined = J.bars_with_news(bars, shared_enriched_news(spark, base))
-    return J.price_sentiment_panel(B.daily_spreads(bars), J.daily_sentiment(joined))
+def price_sentiment_panel(spark: SparkSession, base: str, start=DEFAULT_START, day=None) -> DataFrame:
+    """Price spreads and news tone of each company's news days, or of one ``day`` only."""
+    bars = daily_bars(spark, base, start)
+    if day is not None:
+        bars = B.daily_bars(read_table(spark, base, "ticks").where(F.col("Date") == F.lit(N.parse_day(day))), start)
+    return J.price_sentiment_panel(B.daily_spreads(bars), J.daily_mentions(enriched_news(spark, base, day)))
 
 
 def most_mentioned_day(spark: SparkSession, base: str, day=DEFAULT_REPORT_DAY) -> DataFrame:
-    return R.most_mentioned(price_sentiment_panel(spark, base), day)
+    return R.most_mentioned(price_sentiment_panel(spark, base, day=day), day)
 
 
 def mentions_vs_range(spark: SparkSession, base: str) -> DataFrame:
@@ -131,12 +130,12 @@ def news_event_returns(spark: SparkSession, base: str) -> DataFrame:
 
 def sentiment_next_day_return(spark: SparkSession, base: str, start=DEFAULT_START) -> DataFrame:
     bars = shared_bars(spark, base, start)
-    sentiment = J.daily_sentiment(J.bars_with_news(bars, shared_enriched_news(spark, base)))
+    sentiment = J.daily_mentions(enriched_news(spark, base)).join(bars.select("Date", "Company"), ["Date", "Company"])
     return EV.sentiment_next_day_return(sentiment, RT.daily_returns(bars))
 
 
 def mention_volume_correlation(spark: SparkSession, base: str, start=DEFAULT_START) -> DataFrame:
     bars = shared_bars(spark, base, start)
-    sentiment = J.daily_sentiment(J.bars_with_news(bars, shared_enriched_news(spark, base)))
+    sentiment = J.daily_mentions(enriched_news(spark, base)).join(bars.select("Date", "Company"), ["Date", "Company"])
     volume = B.daily_volume(read_table(spark, base, "ticks"))
     return EV.mention_volume_correlation(bars, sentiment, volume)

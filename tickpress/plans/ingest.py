@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickpress.operators import ingest as I
 from tickpress.session import cut_lineage, work_dir
-from tickpress.sources.csv_history import land_ticks_csv, read_csv_history
+from tickpress.sources.csv_history import land_slices_csv, land_ticks_csv, read_csv_history
 from tickpress.sources.sinks import publish_version
 from tickpress.sources.tables import SCHEMAS, read_table
 
@@ -90,7 +90,7 @@ def run_backfill_tick_history(spark: SparkSession, base: str, landing: str, curs
                               as_of, written_at) -> DataFrame:
     """Write each company-day slice as one CSV and raise cursors that the slices pass."""
     slices = cut_lineage(backfill_tick_history(spark, base, as_of))
-    land_ticks_csv(slices, landing, extra_partitions=("slice_day",))
+    land_slices_csv(slices, landing)
     cursors = cursors_with_log(spark, base, cursor_log)
     moved = I.cursor_log_rows(I.advance_cursors(cursors, slices), written_at)
     moved.write.mode("append").parquet(cursor_log)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tickpress.operators import news as N
 from tickpress.operators import newsstats as S
 from tickpress.sources import feeds as FD
-from tickpress.sources.sinks import replace_partitions
+from tickpress.session import cut_lineage
+from tickpress.sources.sinks import append_partitioned, replace_days
 from tickpress.sources.tables import read_table
 
 # A week of fetch days used when reprocessing is run without arguments.
 DEFAULT_REPROCESS_FROM = _dt.date(2024, 3, 4)
 DEFAULT_REPROCESS_TO = _dt.date(2024, 3, 10)
-ENRICHED_PARTITIONS = ["day", "channel_code"]
 
 
 def _news(spark, base):
@@ -29,11 +29,8 @@ def enrich_news(spark: SparkSession, base: str, day=None) -> DataFrame:
 
 
 def run_enrich_news(spark: SparkSession, base: str, out: str, day) -> DataFrame:
-    """Enrich one fetch day and replace that day's partitions in the table at ``out``."""
-    N.parse_day(day)
-    enriched = enrich_news(spark, base, day)
-    replace_partitions(enriched, out, ENRICHED_PARTITIONS)
-    return enriched
+    """Enrich one fetch day and replace that day in the table at ``out``."""
+    return run_reprocess_news_days(spark, base, out, day, day)
 
 
 def reprocess_news_days(spark: SparkSession, base: str, from_day=DEFAULT_REPROCESS_FROM,
@@ -44,9 +41,11 @@ def reprocess_news_days(spark: SparkSession, base: str, from_day=DEFAULT_REPROCE
 
 
 def run_reprocess_news_days(spark: SparkSession, base: str, out: str, from_day, to_day) -> DataFrame:
-    """Re-enrich a range of days, replacing only those days' partitions at ``out``."""
-    rows = reprocess_news_days(spark, base, from_day, to_day)
-    replace_partitions(rows, out, ENRICHED_PARTITIONS)
+    """Re-enrich a range of days, replacing exactly those days in the table at ``out``."""
+    first, last = N.parse_day(from_day), N.parse_day(to_day)
+    rows = cut_lineage(reprocess_news_days(spark, base, first, last))
+    days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    replace_days(rows, out, days, ["channel_code"])
     return rows
 
 
@@ -128,7 +127,7 @@ def feed_fetch_errors(spark: SparkSession, base: str) -> DataFrame:
 def run_feeds_to_news(spark: SparkSession, base: str, news_out: str, errors_out: str) -> tuple[DataFrame, DataFrame]:
     """Append parsed items to the raw news store (by fetch day) and rejects to an error table."""
     rows, errors = FD.feeds_to_news(read_table(spark, base, "feed_fetches"), read_table(spark, base, "feeds"))
-    rows.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(news_out)
+    append_partitioned(rows, news_out, ["day"])
     errors.write.mode("append").parquet(errors_out)
     return rows, errors
 

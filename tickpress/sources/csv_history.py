@@ -19,41 +19,49 @@ CSV_OPTIONS = {"header": "true", "timestampFormat": CSV_TIME_FORMAT, "timestampN
 CSV_FIELDS = ["Time", *PRICE_FIELDS]
 
 
-def csv_schema(partitions: tuple[tuple[str, object], ...] = (("Company", StringType()),)) -> StructType:
+def csv_schema() -> StructType:
     ticks = {f.name: f for f in SCHEMAS["ticks"].fields}
-    return StructType([ticks[c] for c in CSV_FIELDS] + [StructField(n, t, True) for n, t in partitions])
+    return StructType([ticks[c] for c in CSV_FIELDS] + [StructField("Company", StringType(), True)])
 
 
-def land_ticks_csv(ticks: DataFrame, path: str, extra_partitions: tuple[str, ...] = ()) -> None:
+def land_ticks_csv(ticks: DataFrame, path: str) -> None:
     """Append rows as headed CSV, ``Time`` first, in a directory per company.
 
     Rows are rebalanced by the directory keys: adaptive execution clusters them
     by directory and splits a company holding a large share of the rows over
-    several tasks. With ``extra_partitions`` (company-day slices) each slice
-    is written by one task, as one file.
+    several tasks.
     """
-    keys = ["Company", *extra_partitions]
-    rows = ticks.select(*CSV_FIELDS, *keys)
-    rows = rows.repartition(*keys) if extra_partitions else rows.hint("rebalance", *keys)
+    _append_csv(ticks.select(*CSV_FIELDS, "Company").hint("rebalance", "Company"), path)
+
+
+def land_slices_csv(slices: DataFrame, path: str) -> None:
+    """Append each company's slice of one day as one headed CSV file in the company's directory.
+
+    ``slices`` has a ``slice_day`` and should be materialised: each day is a write of
+    its own, in which a company's rows go to one task.
+    """
+    for row in slices.select("slice_day").distinct().orderBy("slice_day").collect():
+        day = slices.where(F.col("slice_day") == F.lit(row["slice_day"]))
+        _append_csv(day.select(*CSV_FIELDS, "Company").repartition("Company"), path)
+
+
+def _append_csv(rows: DataFrame, path: str) -> None:
     (
-        rows
-        .write.partitionBy(*keys)
+        rows.write.partitionBy("Company")
         .options(**CSV_OPTIONS)
         .mode("append")
         .csv(path)
     )
 
 
-def read_csv_history(spark: SparkSession, path: str,
-                     extra_partitions: tuple[tuple[str, object], ...] = ()) -> DataFrame:
+def read_csv_history(spark: SparkSession, path: str) -> DataFrame:
     """Landed CSV read back as tick history, one row per (Company, Time).
 
     ``Company`` comes from the directory name and ``Date`` from ``Time``.
     Exact repeats collapse; among differing rows the greatest Close (nulls
     last), then the greatest Volume, wins.
     """
-    schema = csv_schema((("Company", StringType()), *extra_partitions))
-    raw = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    raw = spark.read.schema(csv_schema()).options(**CSV_OPTIONS).csv(path)
     w = Window.partitionBy("Company", "Time").orderBy(
         F.col("Close").desc_nulls_last(), F.col("Volume").desc_nulls_last(),
         *[F.col(c).desc_nulls_last() for c in ("Open", "High", "Low", "Dividends", "Stock_Splits")],

@@ -18,6 +18,8 @@ XML_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt_record",
     "ignoreSurroundingSpaces": "false",
 }
+# The end of a whole document: only white space, comments and instructions follow the root.
+DOCUMENT_END = r"(?s)</rss\s*>(\s|<!--.*?-->|<\?.*?\?>)*\z"
 
 
 def feed_registry(feeds: DataFrame) -> DataFrame:
@@ -40,7 +42,8 @@ def feeds_to_news(fetches: DataFrame, feeds: DataFrame) -> tuple[DataFrame, Data
     )
     reason = (
         F.when(F.col("xml").isNull(), F.lit("null_document"))
-        .when(F.col("_doc").isNull() | F.col("_doc._corrupt_record").isNotNull(), F.lit("malformed"))
+        .when(F.col("_doc").isNull() | F.col("_doc._corrupt_record").isNotNull() | ~F.col("xml").rlike(DOCUMENT_END),
+              F.lit("malformed"))
         .when(F.col("_known").isNull(), F.lit("unregistered"))
     )
     tagged = parsed.withColumn("reason", reason)

@@ -4,17 +4,19 @@ Tables are Parquet folders, optionally registered in the session catalog.
 Partitioned writes use the ``rebalance`` hint on the partition columns:
 adaptive execution then clusters rows by folder, merges small partitions and
 splits a skewed one, so a hot day or channel is written by several tasks.
-Partition replacement uses dynamic overwrite, which rewrites only the
-partitions present in the new data. A full-table replacement that readers
+Whole days are replaced one by one, so that a partition of the day which the new
+data no longer has disappears. A full-table replacement that readers
 must see atomically writes a new version folder and then repoints the
 catalog table at it in one metadata change.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def append_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
@@ -22,14 +24,20 @@ def append_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
     df.hint("rebalance", *by).write.partitionBy(*by).mode("append").parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; other partitions stay as they are."""
-    (
-        df.hint("rebalance", *by).write.partitionBy(*by)
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .parquet(path)
-    )
+def replace_days(df: DataFrame, path: str, days: list[dt.date], by: list[str]) -> None:
+    """Replace everything that the table at ``path`` holds for ``days``; other days stay as they are.
+
+    ``df`` has a ``day`` column and should be materialised, as each day is a write of
+    its own, partitioned further by ``by``. A day without rows ends up empty.
+    """
+    for day in days:
+        rows = df.where(F.col("day") == F.lit(day)).drop("day")
+        (
+            rows.hint("rebalance", *by).write.partitionBy(*by)
+            .option("partitionOverwriteMode", "static")
+            .mode("overwrite")
+            .parquet(f"{path}/day={day.isoformat()}")
+        )
 
 
 def overwrite_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
