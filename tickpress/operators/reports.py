@@ -64,8 +64,3 @@ def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
 
 def price_stability(panel: DataFrame) -> DataFrame:
     return box_stats(panel, "Company", "CloseOpenDifference")
-
-
-def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
-    """First ``n`` rows of a result in key order."""
-    return df.orderBy(*order_by).limit(n)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickpress.operators import bars as B
 from tickpress.operators import quality as Q
 from tickpress.operators import returns as RT
+from tickpress.operators import sessions
 from tickpress.operators.newsstats import approx_range_quantiles as _range_quantiles
 from tickpress.session import cut_lineage
 from tickpress.sources.tables import read_table
@@ -76,6 +77,10 @@ def tick_quality_report(spark: SparkSession, base: str) -> DataFrame:
     return Q.tick_quality_report(_ticks(spark, base), read_table(spark, base, "companies"))
 
 
+def exchange_calendar(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.exchange_calendar(_ticks(spark, base), read_table(spark, base, "companies"))
+
+
 def validate_companies(spark: SparkSession, base: str) -> DataFrame:
     return Q.validate_companies(read_table(spark, base, "companies"))
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickpress.operators import bars as B
 from tickpress.operators import ingest as I
+from tickpress.operators import joins as J
 from tickpress.plans import daily, ingest, messages, news, prices
 from tickpress.session import work_dir
 from tickpress.sources.csv_history import read_csv_history
@@ -100,3 +102,41 @@ def publish_ticks(spark: SparkSession, base: str, out: str | None = None) -> Dat
     out = out or work_dir(spark, "tick-topic")
     messages.run_publish_ticks(spark, base, "parquet", {"path": out})
     return spark.read.parquet(out)
+
+
+# The stored tables of a nightly run, by name.
+NIGHTLY_TABLES = ("enriched_news", "bar_news", "daily_sentiment", "daily_spreads")
+
+
+def nightly_refresh(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
+    """Rebuilds the daily tables of catalog ``database``, each from the one before; returns row counts by day.
+
+    Every run computes the tables from the whole input and replaces them, so late input
+    and reruns lead to the same tables as a single run. Without a name, a new database is
+    made in the shared checkpoint directory.
+    """
+    if database is None:
+        location = work_dir(spark, "nightly")
+        database = f"nightly_{location.rpartition('-')[2]}"
+        spark.sql(f"CREATE DATABASE `{database}` LOCATION '{location}'")
+    enriched, bar_news, sentiment, spreads = (f"`{database}`.{name}" for name in NIGHTLY_TABLES)
+
+    def store(rows: DataFrame, name: str, *by: str) -> DataFrame:
+        rows = rows.hint("rebalance", *by) if by else rows
+        rows.write.partitionBy(*by).mode("overwrite").format("parquet").saveAsTable(name)
+        return spark.table(name)
+
+    stored_news = store(news.enrich_news(spark, base), enriched, "day")
+    stored_bars = store(J.bars_with_news(daily.shared_bars(spark, base), stored_news), bar_news, "Date")
+    store(J.daily_sentiment(stored_bars), sentiment)
+    store(B.daily_spreads(stored_bars.select(*J.BAR_COLUMNS).distinct()), spreads)
+
+    panel = J.price_sentiment_panel(spark.table(spreads), spark.table(sentiment))
+    counts = {"enriched": spark.table(enriched).select("day"), "bars": spark.table(spreads).select(F.col("Date").alias("day")),
+              "bar_news": spark.table(bar_news).select(F.col("Date").alias("day")),
+              "with_news": panel.select(F.col("Date").cast("date").alias("day"))}
+    found = None
+    for name, days in counts.items():
+        rows = days.groupBy("day").agg(*[F.count(F.lit(1) if n == name else F.lit(None)).alias(n) for n in counts])
+        found = rows if found is None else found.unionByName(rows)
+    return found.groupBy("day").agg(*[F.sum(n).alias(n) for n in counts])

@@ -67,20 +67,3 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` under ``base`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
-
-
-def scan_news(spark: SparkSession, path: str) -> DataFrame:
-    """Raw news items at an explicit path."""
-    return spark.read.schema(SCHEMAS["news_items"]).parquet(path)
-
-
-def scan_ticks(spark: SparkSession, path: str) -> DataFrame:
-    """Tick history at an explicit path."""
-    return spark.read.schema(SCHEMAS["ticks"]).parquet(path)
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """A derived table from the session catalog, or a Parquet path."""
-    if "/" in name:
-        return spark.read.parquet(name)
-    return spark.table(name)
