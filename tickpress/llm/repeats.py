@@ -5,7 +5,9 @@ Rolling-hash triggers cut the texts into phrases by their content alone, so repe
 text is cut alike wherever it stands. A phrase holds all windows of ``length`` bytes
 that share one trigger, and equal windows always have equal triggers. Counting whole
 phrases therefore settles the inside of every repeated passage; single windows are
-compared only for the phrases of a trigger that differ, at the ends of passages.
+compared only for the phrases of a trigger that differ, at the ends of passages. Those
+phrases are brought together by their trigger and compared in memory. Where a trigger has
+too many different ones for that, their windows are counted by Spark instead.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ from tickpress.session import cut_lineage
 
 # Bytes of a text that are hashed at a time; blocks overlap by a window.
 BLOCK = 1 << 20
-# Phrases or runs, in lists by document, that are broadcast at most.
+# Different phrases that one task compares in memory, and that one trigger may add to them.
+GROUP_PHRASES = 4_000
+# Lists of phrases or runs by document that are broadcast at most.
 BROADCAST_ROWS = 1_000_000
 
 _rng = np.random.default_rng(17)
@@ -53,13 +57,13 @@ def _sliding_minimum(keys: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1:width - 1 + count])
 
 
-def cut_phrases(data: bytes, length: int) -> pd.DataFrame:
-    """Phrases of one text: hash of the ``trigger``, hash of the ``phrase``, ``first`` and ``last`` window.
+def cut_phrases(data: bytes, length: int) -> np.ndarray:
+    """Phrases of one text, a row each: hashes of its trigger and of itself, first and last window.
 
     The trigger of a window is its half-length substring with the least hash, the
     leftmost of equal ones. Neighbouring windows with one trigger form a phrase.
     """
-    half, found = length // 2, []
+    half, found = length // 2, [np.empty((0, 4), np.int64)]
     codes = np.frombuffer(data, np.uint8)
     for start in range(0, len(codes) - length + 1, BLOCK):
         part = codes[start:start + BLOCK + length - 1]
@@ -68,59 +72,95 @@ def cut_phrases(data: bytes, length: int) -> pd.DataFrame:
         triggers = _sliding_minimum((keys & ~_AT) | places.astype(np.uint64), length - half + 1) & _AT
         first = np.flatnonzero(np.r_[True, triggers[1:] != triggers[:-1]])
         last = np.r_[first[1:], len(triggers)] - 1
-        found.append(pd.DataFrame({
-            "trigger": keys[triggers[first].astype(np.int64)].view(np.int64),
-            "phrase": block.hashes(first, last + length).view(np.int64), "first": first + start, "last": last + start}))
-    return pd.concat(found) if found else pd.DataFrame({c: [] for c in ("trigger", "phrase", "first", "last")}, dtype=np.int64)
+        found.append(np.column_stack([
+            keys[triggers[first].astype(np.int64)].view(np.int64), block.hashes(first, last + length).view(np.int64),
+            first + start, last + start]))
+    return np.concatenate(found)
 
 
-def window_hashes(data: bytes, first: int, last: int, length: int) -> np.ndarray:
-    """Hashes of the windows that start at ``first`` to ``last``, at most a block of them."""
-    starts = np.arange(last - first + 1)
-    return Block(np.frombuffer(data, np.uint8, last - first + length, first)).hashes(starts, starts + length).view(np.int64)
+def window_hashes(data: bytes, length: int) -> np.ndarray:
+    """Hashes of all windows of a phrase."""
+    starts = np.arange(len(data) - length + 1)
+    return Block(np.frombuffer(data, np.uint8)).hashes(starts, starts + length).view(np.int64)
 
 
 def _phrases(texts: DataFrame, length: int) -> DataFrame:
     def cut(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [cut_phrases((t or "").encode("utf-8", "replace"), length).assign(row=row)
-                 for row, t in zip(rows["row"], rows["text"])]
-        return pd.concat(found)
+        found = [cut_phrases((t or "").encode("utf-8", "replace"), length) for t in rows["text"]]
+        made = pd.DataFrame(np.concatenate(found), columns=["trigger", "phrase", "first", "last"])
+        return made.assign(row=np.repeat(rows["row"].to_numpy(), [len(f) for f in found]))
 
     return map_slices(texts, cut, row=pa.int64(), trigger=pa.int64(), phrase=pa.int64(), first=pa.int32(), last=pa.int32())
 
 
-def _windows(texts: DataFrame, phrases: DataFrame, length: int) -> DataFrame:
-    """(trigger, window, row, at, n) of every window in the given phrases of each text."""
+def _pieces(texts: DataFrame, phrases: DataFrame, length: int) -> DataFrame:
+    """The given phrases with their ``text``, cut out of the documents again."""
     listed = cut_lineage(phrases.groupBy("row").agg(
-        F.collect_list(F.struct("trigger", "first", "last", "n")).alias("phrases")))
+        F.collect_list(F.struct("trigger", "first", "last", "n", "large")).alias("phrases")))
 
-    def hashed(rows: pd.DataFrame) -> pd.DataFrame:
+    def cut(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for row, text, phrases in zip(rows["row"], rows["text"], rows["phrases"]):
             data = text.encode("utf-8", "replace")
-            for p in phrases:
-                windows = window_hashes(data, p["first"], p["last"], length)
-                found.append(pd.DataFrame({"trigger": p["trigger"], "window": windows, "row": row,
-                                           "at": np.arange(p["first"], p["last"] + 1), "n": p["n"]}))
-        return pd.concat(found)
+            found += [(p["trigger"], row, p["first"], p["n"], p["large"], data[p["first"]:p["last"] + length]) for p in phrases]
+        return pd.DataFrame(found, columns=["trigger", "row", "first", "n", "large", "text"])
+
+    return map_slices(texts.join(broadcast_up_to(listed, BROADCAST_ROWS), "row"), cut, trigger=pa.int64(), row=pa.int64(),
+                      first=pa.int32(), n=pa.int64(), large=pa.bool_(), text=pa.binary())
+
+
+def _compare(length: int):
+    """Runs of repeated windows in phrases of which each stands for ``n`` copies."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        windows = [window_hashes(t, length) for t in rows["text"]]
+        counts = [len(w) for w in windows]
+        own = np.repeat(np.arange(len(rows)), counts)
+        at = np.concatenate([np.arange(c) for c in counts])
+        keys = np.stack([np.concatenate(windows), rows["trigger"].to_numpy()[own]])
+        order = np.lexsort(keys)
+        sorted_keys = keys[:, order]
+        starts = np.flatnonzero(np.r_[True, (sorted_keys[:, 1:] != sorted_keys[:, :-1]).any(axis=0)])
+        totals = np.add.reduceat(rows["n"].to_numpy()[own][order], starts)
+        again = np.zeros(len(own), bool)
+        again[order] = np.repeat(totals > 1, np.diff(np.r_[starts, len(own)]))
+        own, at = own[again], at[again]
+        begins = np.r_[True, (own[1:] != own[:-1]) | (at[1:] != at[:-1] + 1)] if len(own) else np.empty(0, bool)
+        ends = np.r_[begins[1:], True] if len(own) else begins
+        first = rows["first"].to_numpy()[own[begins]]
+        return pd.DataFrame({"row": rows["row"].to_numpy()[own[begins]], "first": first + at[begins], "last": first + at[ends]})
+
+    return compare
+
+
+def _count_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """The same runs, one for each window, for triggers with any number of phrases."""
+    def cut(rows: pd.DataFrame) -> pd.DataFrame:
+        windows = [window_hashes(t, length) for t in rows["text"]]
+        each = rows.drop(columns="text").loc[rows.index.repeat([len(w) for w in windows])]
+        return each.assign(window=np.concatenate(windows), first=each["first"] + np.concatenate([np.arange(len(w)) for w in windows]))
 
-    return map_slices(texts.join(broadcast_up_to(listed, BROADCAST_ROWS), "row"), hashed, trigger=pa.int64(),
-                      window=pa.int64(), row=pa.int64(), at=pa.int32(), n=pa.int64())
+    windows = cut_lineage(map_slices(pieces.select("trigger", "row", "first", "n", "text"), cut, trigger=pa.int64(),
+                                     window=pa.int64(), row=pa.int64(), first=pa.int32(), n=pa.int64()))
+    again = windows.groupBy("trigger", "window").agg(F.sum("n").alias("total")).where("total > 1")
+    return windows.join(again, ["trigger", "window"], "left_semi").select("row", "first", F.col("first").alias("last"))
 
 
-def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
+def repeated_windows(texts: DataFrame, length: int, group_phrases: int = GROUP_PHRASES) -> DataFrame:
     """``row``, ``first`` and ``last``: runs of windows that occur more than once. ``texts`` has ``row`` and ``text``."""
     phrases = cut_lineage(_phrases(texts, length))
-    counted = cut_lineage(phrases.groupBy("trigger", "phrase").agg(
+    triggers = phrases.groupBy("trigger").count().where("count > 1")
+    known = cut_lineage(phrases.join(triggers, "trigger", "left_semi"))  # most text ends here: it occurs once
+    counted = cut_lineage(known.groupBy("trigger", "phrase").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last")).alias("one")))
-    shared = counted.groupBy("trigger").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("trigger")
-    whole = phrases.join(counted.where("n > 1").select("trigger", "phrase"), ["trigger", "phrase"], "left_semi")
-    # One copy of each phrase stands for all; its windows weigh as much as it has copies.
-    windows = cut_lineage(_windows(texts, counted.join(shared, "trigger").select("trigger", "n", "one.*"), length))
-    again = windows.groupBy("trigger", "window").agg(F.sum("n").alias("total")).where("total > 1")
-    single = windows.where("n = 1").join(again, ["trigger", "window"], "left_semi")
-    return whole.select("row", "first", "last").unionByName(
-        single.select("row", F.col("at").alias("first"), F.col("at").alias("last")))
+    whole = known.join(counted.where("n > 1"), ["trigger", "phrase"], "left_semi").select("row", "first", "last")
+    # One copy of each different phrase stands for all.
+    mixed = counted.groupBy("trigger").agg((F.count(F.lit(1)) > group_phrases).alias("large"), F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    pieces = cut_lineage(_pieces(texts, counted.join(mixed, "trigger").select("trigger", "n", "large", "one.*"), length))
+    small = pieces.where("not large")
+    groups = small.count() // group_phrases + 1
+    compared = small.groupBy(F.pmod(F.xxhash64("trigger"), F.lit(groups)).alias("part")).applyInPandas(
+        _compare(length), "row long, first int, last int")
+    return whole.unionByName(compared).unionByName(_count_windows(pieces.where("large"), length))
 
 
 def _merge(runs, length: int) -> list[tuple[int, int]]:
