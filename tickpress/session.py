@@ -8,6 +8,8 @@ directory for stream checkpoints, sinks and lineage cuts.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,13 +35,16 @@ def recommended_conf() -> dict[str, str]:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: a machine-local fallback would lose
-    state when an executor or the driver host goes away.
+    A local session without one, as in tests, gets a temporary folder. A cluster must name
+    one: a machine-local folder would be invisible to other executors and lost with its host.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext.getCheckpointDir()
         root = jdir if jdir else None
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="tickpress-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return root.rstrip("/")
