@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
 # Rows that a Python function gets and returns at a time, so that workers stay small.
 SLICE = 256
 
@@ -40,6 +43,14 @@ def own_columns(df: DataFrame, **columns: str) -> DataFrame:
     return df.select(*[df[source].alias(name) for name, source in columns.items()])
 
 
+def _share_package(spark: SparkSession) -> None:
+    """Lets Python workers on the client's machine import this package from where the client has it."""
+    environment = spark.sparkContext.environment
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if PACKAGE_ROOT not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [PACKAGE_ROOT, *paths]))
+
+
 def map_slices(df: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], **columns: pa.DataType) -> DataFrame:
     """``function`` applied to a few rows at a time; ``columns`` names and types what it returns.
 
@@ -47,6 +58,7 @@ def map_slices(df: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame],
     holds the results of one slice only: whole texts and their tokens can be large.
     """
     schema = pa.schema(columns.items())
+    _share_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
