@@ -58,30 +58,32 @@ def read_chat(text: str) -> list[tuple[str, str]]:
             for role, body in TURN.findall(text)]
 
 
-def _reach(messages: DataFrame) -> list[DataFrame]:
-    """For k = 0, 1, ...: each message's ancestor 2**k steps up, and what lies below that ancestor.
+def _reach(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Doubles each message's view up its branch until it meets the root.
 
-    ``up`` is null past the root; then ``root``, ``total`` and ``n`` cover the whole branch.
+    Returns, for k = 0, 1, ..., each message that has an ancestor 2**k steps ``up``, and
+    for every message its ``root`` and the ``total`` score and number ``n`` of the messages
+    from there down to it. Messages that have met their root take no part in later rounds.
     """
     known = messages.select(F.col("id").alias("up"))
     state = cut_lineage(
         messages.join(known, F.col("parent") == F.col("up"), "left")  # an unknown parent makes a root
         .select("id", "up", F.col("id").alias("root"), F.col("score").alias("total"), F.lit(1).cast("long").alias("n")))
-    levels, count = [state], state.count()
-    while 2 ** (len(levels) - 1) < count and not state.where("up is not null").isEmpty():
-        above = state.select(F.col("id").alias("up"), F.struct("up", "root", "total", "n").alias("above"))
-        state = cut_lineage(state.join(above, "up", "left").select(
-            "id", F.col("above.up").alias("up"), F.coalesce("above.root", "root").alias("root"),
-            (F.col("total") + F.coalesce("above.total", F.lit(0.0))).alias("total"),
-            (F.col("n") + F.coalesce("above.n", F.lit(0))).alias("n")))
-        levels.append(state)
-    return levels
-
-
-def choose_branches(levels: list[DataFrame], messages: DataFrame, keep: int) -> DataFrame:
+    levels, done, count = [], state.where("up is null"), state.count()
+    climbing = state.where("up is not null")
+    while 2 ** len(levels) <= count and not climbing.isEmpty():  # beyond it, only circles are left
+        levels.append(climbing)
+        above = climbing.unionByName(done).select(F.col("id").alias("up"), F.struct("up", "root", "total", "n").alias("above"))
+        state = cut_lineage(climbing.join(above, "up").select(
+            "id", F.col("above.up").alias("up"), F.col("above.root").alias("root"),
+            (F.col("total") + F.col("above.total")).alias("total"), (F.col("n") + F.col("above.n")).alias("n")))
+        done, climbing = done.unionByName(state.where("up is null")), state.where("up is not null")
+    return levels, done
+
+
+def choose_branches(reached: DataFrame, messages: DataFrame, keep: int) -> DataFrame:
     """``leaf`` and ``root`` of the ``keep`` branches of each tree with the highest mean score."""
-    leaves = levels[-1].where("up is null").join(
-        messages.select(F.col("parent").alias("id")).distinct(), "id", "left_anti")
+    leaves = reached.join(messages.select(F.col("parent").alias("id")).distinct(), "id", "left_anti")
     best = Window.partitionBy("root").orderBy(F.desc(F.col("total") / F.col("n")), F.desc("n"), "id")
     return leaves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= keep).select(
         F.col("id").alias("leaf"), "root", "rank")
@@ -101,11 +103,11 @@ def format_replies(messages: DataFrame, message_id: str = "message_id", parent_i
     rows = cut_lineage(own_columns(messages, id=message_id, parent=parent_id, score=score, role=role, text=text)
                        .withColumn("score", F.coalesce(F.col("score").cast("double"), F.lit(0.0)))
                        .where("id is not null"))
-    levels = _reach(rows)
-    chosen = cut_lineage(choose_branches(levels, rows, keep))
+    levels, reached = _reach(rows)
+    chosen = cut_lineage(choose_branches(reached, rows, keep))
     path = chosen.select("leaf", F.col("leaf").alias("id"), F.lit(0).cast("long").alias("steps"))
     for k, level in reversed(list(enumerate(levels))):  # from the longest steps to single ones: each message once
-        higher = path.join(level.where("up is not null").select("id", "up"), "id").select(
+        higher = path.join(level.select("id", "up"), "id").select(
             "leaf", F.col("up").alias("id"), (F.col("steps") + 2 ** k).alias("steps"))
         path = cut_lineage(path.unionByName(higher))
     turns = path.join(rows, "id").groupBy("leaf").agg(
