@@ -177,6 +177,6 @@ def test_topic_clusters_cover_items(spark, sf, enriched):
     from tickpress.operators.models import news_topic_clusters
 
     got = news_topic_clusters(enriched, ["good", "bad"], k=4).collect()
-    assert len(got) == enriched.where("description IS NOT NULL").count()
+    assert len(got) == enriched.count()
     assert {r["topic"] for r in got} <= {0, 1, 2, 3}
     assert all(r["topic_terms"] and len(r["topic_terms"]) <= 5 for r in got)
