@@ -69,12 +69,14 @@ def map_slices(df: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame],
     return df.mapInArrow(run, from_arrow_schema(schema))
 
 
-def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
+def broadcast_up_to(df: DataFrame, rows: int, lists: str | None = None) -> DataFrame:
     """``df`` marked for broadcast if it has ``rows`` rows at most; else left to a shuffled join.
 
-    Counts ``df``, so pass a written table. Its rows should be narrow.
+    Counts ``df``, so pass a written table. Its rows should be narrow; if they hold an
+    array, name it in ``lists``, and its elements count instead.
     """
-    return F.broadcast(df) if df.count() <= rows else df
+    size = df.agg(F.sum(F.size(lists))).first()[0] if lists else df.count()
+    return F.broadcast(df) if (size or 0) <= rows else df
 
 
 def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -25,9 +25,11 @@ from tickpress.session import cut_lineage
 BLOCK = 1 << 20
 # Different phrases that one task compares in memory, and that one trigger may add to them.
 GROUP_PHRASES = 4_000
-# Lists of phrases or runs by document that are broadcast at most.
+# Phrases to cut out of documents, or spans to remove, that are broadcast at most.
 BROADCAST_ROWS = 1_000_000
 
+SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
 _rng = np.random.default_rng(17)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _VALUES = _rng.integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
@@ -105,7 +107,7 @@ def _pieces(texts: DataFrame, phrases: DataFrame, length: int) -> DataFrame:
             found += [(p["trigger"], row, p["first"], p["n"], p["large"], data[p["first"]:p["last"] + length]) for p in phrases]
         return pd.DataFrame(found, columns=["trigger", "row", "first", "n", "large", "text"])
 
-    return map_slices(texts.join(broadcast_up_to(listed, BROADCAST_ROWS), "row"), cut, trigger=pa.int64(), row=pa.int64(),
+    return map_slices(texts.join(broadcast_up_to(listed, BROADCAST_ROWS, "phrases"), "row"), cut, trigger=pa.int64(), row=pa.int64(),
                       first=pa.int32(), n=pa.int64(), large=pa.bool_(), text=pa.binary())
 
 
@@ -183,20 +185,23 @@ def remove_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", t
     repeat each other's text.
     """
     texts = cut_lineage(own_columns(docs, doc_id=doc_id, text=text).withColumn("row", F.monotonically_increasing_id()))
-    runs = cut_lineage(repeated_windows(texts.select("row", "text"), length).groupBy("row").agg(
-        F.collect_list(F.struct("first", "last")).alias("runs")))
+    runs = repeated_windows(texts.select("row", "text"), length).groupBy("row").agg(
+        F.collect_list(F.struct("first", "last")).alias("runs"))
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        spans = [[{"start": a, "end": b} for a, b in _merge(runs, length)] for runs in rows["runs"]]
+        return pd.DataFrame({"row": rows["row"], "removed": pd.Series(spans, rows.index, object)})
 
     def remove(rows: pd.DataFrame) -> pd.DataFrame:
         made = []
-        for text, runs in zip(rows["text"], rows["runs"]):
-            data, spans = (text or "").encode("utf-8", "replace"), _merge(runs if runs is not None else (), length)
-            ends = [0, *(end for _, end in spans)]
-            starts = [*(start for start, _ in spans), len(data)]
-            made.append((len(data), [{"start": a, "end": b} for a, b in spans],
-                         b"".join(data[a:b] for a, b in zip(ends, starts))))
-        found = pd.DataFrame(made, columns=["n_bytes", "removed", "kept"])
-        return found.assign(doc_id=rows["doc_id"].to_numpy())
-
+        for text, removed in zip(rows["text"], rows["removed"]):
+            data, spans = (text or "").encode("utf-8", "replace"), [] if removed is None else list(removed)
+            ends = [0, *(span["end"] for span in spans)]
+            starts = [*(span["start"] for span in spans), len(data)]
+            made.append((len(data), spans, b"".join(data[a:b] for a, b in zip(ends, starts))))
+        return pd.DataFrame(made, columns=["n_bytes", "removed", "kept"]).assign(doc_id=rows["doc_id"].to_numpy())
+
+    removed = cut_lineage(map_slices(runs, merge, row=pa.int64(), removed=SPANS))
     return map_slices(
-        texts.join(broadcast_up_to(runs, BROADCAST_ROWS), "row", "left"), remove, doc_id=pa.int64(), n_bytes=pa.int64(),
-        removed=pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), kept=pa.binary())
+        texts.join(broadcast_up_to(removed, BROADCAST_ROWS, "removed"), "row", "left"), remove, doc_id=pa.int64(),
+        n_bytes=pa.int64(), removed=SPANS, kept=pa.binary())
