@@ -4,14 +4,19 @@ Pages of one host share their template. Their element trees are merged into one
 for the host, and every branch gets an importance: the entropy, over the host's pages,
 of its presentation (the elements directly in it) and of its content (the text below
 it). A branch that looks and reads the same on nearly all pages is template and is
-removed from each of them. Elements that never hold article text, such as menus and
-scripts, are left out while parsing, so that sites with few pages come out clean too.
+removed from each of them.
+
+Tags and class names such as ``aside`` or ``comments`` only raise a doubt: a branch in
+doubt is left out unless it holds most of the text, on the page or on all of the site's
+pages that have it. So a page wrapped in a form keeps its article, and sites with few
+pages come out clean too.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from html.parser import HTMLParser
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import pandas as pd
@@ -34,14 +39,22 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
           "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var", "wbr"}
-# Elements whose text is never article text.
-OTHER = {"aside", "button", "canvas", "datalist", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript",
-         "object", "script", "select", "style", "svg", "template", "textarea", "title"}
-# The same for elements with one of these words in their class, id or role.
+# Elements whose content is not shown as text of the page.
+HIDDEN = {"datalist", "iframe", "script", "select", "style", "svg", "template", "textarea", "title"}
+# Elements that seldom hold article text.
+OTHER = {"aside", "button", "canvas", "dialog", "footer", "form", "menu", "nav", "noscript", "object"}
+# The same for elements with one of these words in their class, id or role ...
 OTHER_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment",
                "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu",
                "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies",
                "respond", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+# ... unless the name only says what the element has, as in "has-comments".
+ABOUT_WORDS = {"has", "no", "with", "without"}
+# A letter outside links counts as much as so many inside: menus are long, but all links.
+LINK_LETTERS = 10
+# A branch in doubt with fewer letters, such as a long footer under a very short story, stays in doubt
+# if there is text beside it.
+ARTICLE_LETTERS = 200
 MAIN = {"article", "main"}
 # An element that ends when another of its kind, or of the kinds given, begins.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
@@ -50,33 +63,57 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 BOUNDS = {"article", "main", "section", "div", "body", "ul", "ol", "dl", "table"}
 
 
+class Element(NamedTuple):
+    """An open element; all but the tag also tell of the elements around it."""
+
+    tag: str = ""
+    path: str = ""
+    doubts: tuple[str, ...] = ()  # paths of the branches in doubt that it is in
+    hidden: bool = False
+    link: bool = False
+    main: bool = False
+
+
+class Block(NamedTuple):
+    path: str
+    text: str
+    doubts: tuple[str, ...]
+    weight: int
+    main: bool
+
+
+def telling_words(names: list[str]) -> set[str]:
+    """Words in class names, ids and roles that speak against article text."""
+    parts = [set(name.lower().replace("_", "-").split("-")) for name in names]
+    return {word for words in parts if words.isdisjoint(ABOUT_WORDS) for word in words & OTHER_WORDS}
+
+
 class PageParser(HTMLParser):
     """Collects a page's blocks of text with the path of styled elements that leads to each."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, style, not article text, inside the main part
-        self.blocks: list[tuple[str, str, bool]] = []
+        self.open = [Element()]
+        self.blocks: list[Block] = []
         self.children: dict[str, list[str]] = defaultdict(list)
         self.text: list[str] = []
-
-    def _path(self) -> str:
-        return "/".join(style for tag, style, _, _ in self.open if tag not in INLINE)
+        self.weight = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((self._path(), text, bool(self.open) and self.open[-1][3]))
-        self.text = []
+            at = self.open[-1]
+            self.blocks.append(Block(at.path, text, at.doubts, self.weight, at.main))
+        self.text, self.weight = [], 0
 
     def _close(self, tag: str, ends: set[str] | None = None) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                if tag not in INLINE:
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at].tag == tag:
+                if self.open[-1].path != self.open[at - 1].path:
                     self.end_block()
                 del self.open[at:]
                 return
-            if ends is not None and self.open[at][0] in ends:
+            if ends is not None and self.open[at].tag in ends:
                 return
 
     def handle_starttag(self, tag, attrs):
@@ -90,45 +127,83 @@ class PageParser(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        values = {k: v for k, v in attrs if v and k in ("class", "id", "role")}
-        words = " ".join(values.values()).lower().replace("-", " ").replace("_", " ").split()
-        _, _, other, main = self.open[-1] if self.open else ("", "", False, False)
-        main = main or tag in MAIN
-        other = other or tag in OTHER or tag == "header" and not main or (
-            tag not in ("html", "body") and not OTHER_WORDS.isdisjoint(words))
-        style = tag + "".join("." + c for c in sorted(values.get("class", "").split()))
-        if not other and tag not in INLINE:
-            self.children[self._path()].append(style)
-        self.open.append((tag, style, other, main))
+        values = {k: v.split() for k, v in attrs if v and k in ("class", "id", "role")}
+        around = self.open[-1]
+        main = around.main or tag in MAIN
+        words = set() if tag in ("html", "body") else telling_words(sum(values.values(), []))
+        doubt = bool(words) or tag in OTHER or tag == "header" and not main
+        hidden = around.hidden or tag in HIDDEN
+        path, doubts = around.path, around.doubts
+        if doubt or tag not in INLINE:
+            self.end_block()
+            style = tag + "".join("." + c for c in sorted(values.get("class", []))) + "".join("#" + w for w in sorted(words))
+            if not hidden:
+                self.children[path].append(style)
+            path = f"{path}/{style}" if path else style
+        if doubt:
+            doubts = (*doubts, path)
+        self.open.append(Element(tag, path, doubts, hidden, around.link or tag == "a", main))
 
     def handle_endtag(self, tag):
         self._close(tag)
 
     def handle_data(self, data):
-        if not self.open or not self.open[-1][2]:
+        if not self.open[-1].hidden:
             self.text.append(data)
+            self.weight += sum(map(len, data.split())) * (1 if self.open[-1].link else LINK_LETTERS)
 
 
-def parse_page(html: str | None) -> tuple[list[tuple[str, str]], list[tuple[str, int, int]]]:
-    """(path, text) of each block, and (path, presentation, content) of each branch as hashes.
+class Page(NamedTuple):
+    """What a page tells about its text and its site's template."""
+
+    blocks: list[tuple[str, str, str | None]]  # path, text and the branch in doubt that it is in, if any
+    branches: list[tuple[str, int, int]]  # path, and presentation and content as hashes
+    doubts: list[tuple[str, int]]  # path of each branch in doubt and the weight of its text
+    weight: int  # of all text
+    story: int  # hash of the text that tells this page from others
+
 
-    If the page marks its main part (``article``, ``main``) and has text there, only
-    that part counts. A page that isn't HTML is one block.
+def read_page(html: str | None) -> Page:
+    """All text of a page by branches. A page that isn't HTML is one block.
+
+    A branch that holds most of the page's text is in doubt no more.
     """
     parser = PageParser()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    inside = any(main for _, _, main in parser.blocks)
-    blocks = [(path, text) for path, text, main in parser.blocks if main or not inside]
+    total = sum(block.weight for block in parser.blocks)
+    held: dict[str, int] = defaultdict(int)
     below = defaultdict(xxhash.xxh64)
-    for path, text in blocks:
-        parts = path.split("/")
+    for block in parser.blocks:
+        for path in set(block.doubts):
+            held[path] += block.weight
+        parts = block.path.split("/")
         for depth in range(1, len(parts) + 1):
-            below["/".join(parts[:depth])].update(text.encode("utf-8", "replace") + b"\n")
-    signed = [(path, xxhash.xxh64_intdigest(" ".join(dict.fromkeys(parser.children[path]))) >> 1, content.intdigest() >> 1)
-              for path, content in below.items()]
-    return blocks, signed
+            below["/".join(parts[:depth])].update(block.text.encode("utf-8", "replace") + b"\n")
+    beside = {block.doubts for block in parser.blocks}
+
+    def in_doubt(doubts: tuple[str, ...]) -> bool:
+        weight = held[doubts[-1]]
+        return 2 * weight <= total or weight < ARTICLE_LETTERS * LINK_LETTERS and doubts[:-1] in beside
+
+    doubt = [block.doubts[-1] if block.doubts and in_doubt(block.doubts) else None for block in parser.blocks]
+    sure = [block for block, path in zip(parser.blocks, doubt, strict=True) if path is None]
+    marked = [block for block in sure if block.main]
+    if 2 * sum(block.weight for block in marked) > sum(block.weight for block in sure):
+        sure = marked
+    story = xxhash.xxh64_intdigest("\n".join(block.text for block in sure).encode("utf-8", "replace")) >> 1
+    return Page(
+        [(block.path, block.text, path) for block, path in zip(parser.blocks, doubt, strict=True)],
+        [(path, xxhash.xxh64_intdigest(" ".join(dict.fromkeys(parser.children[path]))) >> 1, content.intdigest() >> 1)
+         for path, content in below.items()],
+        list(held.items()), total, story)
+
+
+def parse_page(html: str | None) -> tuple[list[tuple[str, str]], list[tuple[str, int, int]]]:
+    """(path, text) of each block that the page alone leaves no doubt about, and all its branches."""
+    page = read_page(html)
+    return [(path, text) for path, text, doubt in page.blocks if doubt is None], page.branches
 
 
 def host_of(url: str | None) -> str | None:
@@ -141,26 +216,30 @@ def host_of(url: str | None) -> str | None:
 
 def _parsed(pages: DataFrame) -> DataFrame:
     def parse(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [parse_page(html) for html in rows.pop("html")]
+        found = [read_page(html) for html in rows.pop("html")]
         return rows.assign(
             host=[host_of(url) for url in rows["url"]],
-            blocks=[[{"path": p, "text": t} for p, t in blocks] for blocks, _ in found],
-            branches=[[{"path": p, "presentation": s, "content": c} for p, s, c in branches] for _, branches in found])
+            blocks=[[{"path": p, "text": t, "doubt": d} for p, t, d in page.blocks] for page in found],
+            branches=[[{"path": p, "presentation": s, "content": c} for p, s, c in page.branches] for page in found],
+            doubts=[[{"path": p, "weight": w} for p, w in page.doubts] for page in found],
+            weight=[page.weight for page in found],
+            story=[page.story for page in found])
 
     return map_slices(
         pages, parse, page_id=pa.int64(), url=pa.string(), host=pa.string(),
-        blocks=pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())])),
-        branches=pa.list_(pa.struct([("path", pa.string()), ("presentation", pa.int64()), ("content", pa.int64())])))
+        blocks=pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("doubt", pa.string())])),
+        branches=pa.list_(pa.struct([("path", pa.string()), ("presentation", pa.int64()), ("content", pa.int64())])),
+        doubts=pa.list_(pa.struct([("path", pa.string()), ("weight", pa.int64())])), weight=pa.int64(), story=pa.int64())
 
 
 def branch_importance(parsed: DataFrame) -> DataFrame:
     """``host``, ``path``, ``pages`` and ``importance`` of every branch of the merged trees.
 
-    Pages of one host with the same blocks count once, so that copies of an article
+    Pages of one host with the same story count once, so that copies of an article
     don't pass for a template. Each entropy is relative to that of as many different values.
     """
-    pages = parsed.where("host is not null").select(
-        "host", "branches", F.xxhash64("blocks").alias("page")).dropDuplicates(["host", "page"])
+    pages = parsed.where("host is not null").groupBy("host", "story").agg(
+        F.min_by("branches", F.xxhash64("branches")).alias("branches"))
     branches = pages.select("host", F.explode("branches").alias("branch")).select("host", "branch.*")
 
     def entropy(kind: str) -> DataFrame:
@@ -174,20 +253,34 @@ def branch_importance(parsed: DataFrame) -> DataFrame:
         "host", "path", "pages", ((F.col("content") + F.col("presentation")) / 2).alias("importance"))
 
 
+def full_branches(parsed: DataFrame) -> DataFrame:
+    """``host`` and ``path`` of branches in doubt that hold most of the text of the pages, at least two, that have them."""
+    return (parsed.where("host is not null").select("host", "weight", "story", F.explode("doubts").alias("branch"))
+            .groupBy("host", F.col("branch.path").alias("path"))
+            .agg(F.sum("branch.weight").alias("held"), F.sum("weight").alias("weight"),
+                 F.min("story").alias("first"), F.max("story").alias("last"))
+            .where("2 * held > weight and first < last").select("host", "path"))
+
+
 def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """One row per page: ``page_id``, ``url`` and ``text``, the article without the site's template.
 
     Character references are decoded, white space inside a block becomes one space, and
     blocks are joined by one space in page order. A page without text, or with null html,
-    has an empty text. Pages without a host are cleaned by their elements only. Repeated
+    has an empty text. Pages without a host are judged by themselves only. Repeated
     pages each get their row.
     """
     parsed = cut_lineage(_parsed(own_columns(pages, page_id=page_id, url=url, html=html)))
-    template = cut_lineage(
-        branch_importance(parsed)
-        .where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
-        .groupBy("host").agg(F.collect_list("path").alias("template")))
-    kept = F.filter("blocks", lambda block: ~F.exists(
-        F.coalesce("template", F.array()), lambda path: F.concat(block["path"], F.lit("/")).startswith(F.concat(path, F.lit("/")))))
-    return parsed.join(broadcast_up_to(template, BROADCAST_ROWS), "host", "left").select(
-        "page_id", "url", F.array_join(F.transform(kept, lambda block: block["text"]), " ").alias("text"))
+    template = branch_importance(parsed).where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
+    site = cut_lineage(
+        template.select("host", F.col("path").alias("template"), F.lit(None).cast("string").alias("full"))
+        .unionByName(full_branches(parsed).select("host", F.lit(None).cast("string").alias("template"), F.col("path").alias("full")))
+        .groupBy("host").agg(F.collect_list("template").alias("template"), F.collect_list("full").alias("full")))
+
+    def stays(block):
+        under = F.exists(F.coalesce("template", F.array()),
+                         lambda path: F.concat(block["path"], F.lit("/")).startswith(F.concat(path, F.lit("/"))))
+        return ~under & (block["doubt"].isNull() | F.array_contains(F.coalesce("full", F.array()), block["doubt"]))
+
+    return parsed.join(broadcast_up_to(site, BROADCAST_ROWS), "host", "left").select(
+        "page_id", "url", F.array_join(F.transform(F.filter("blocks", stays), lambda block: block["text"]), " ").alias("text"))
