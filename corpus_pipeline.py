@@ -14,7 +14,7 @@ from tickpress.llm import jobs
 from tickpress.llm.bpe import encode_texts
 from tickpress.llm.decontamination import find_leaks
 from tickpress.llm.frames import broadcast_up_to
-from tickpress.llm.quality import score_quality
+from tickpress.llm.quality import document_statistics, learn_quality, score_statistics
 from tickpress.llm.secrets import mask_secrets, scan_secrets
 from tickpress.llm.simhash import near_duplicates
 from tickpress.session import cut_lineage, work_dir
@@ -28,10 +28,21 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(broadcast_up_to(cut_lineage(ids.select("doc_id").distinct()), BROADCAST_ROWS), "doc_id", "left_anti")
 
 
-def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents scored below the quality threshold."""
-    scored = score_quality(docs, jobs.table(spark, folder, "labels"), learn=~jobs.held_out(F.col("doc_id")))
-    return without(docs, scored.where(F.col("score") < jobs.QUALITY_THRESHOLD))
+def keep_quality(spark: SparkSession, docs: DataFrame, folder: str, labelled: str | None = None) -> DataFrame:
+    """Drops documents scored below the quality threshold.
+
+    Quality is learned from the labelled ones among ``docs``, or from the documents and
+    labels of the folder ``labelled``. If these don't tell good documents from bad ones,
+    for want of labels, all documents stay.
+    """
+    found = cut_lineage(document_statistics(docs))
+    labels = jobs.table(spark, labelled or folder, "labels")
+    known = document_statistics(
+        jobs.table(spark, labelled, "documents").join(labels, "doc_id", "left_semi")) if labelled else found
+    trees = learn_quality(known, labels, learn=~jobs.held_out(F.col("doc_id")))
+    if not trees.tell_apart():
+        return docs
+    return without(docs, score_statistics(found, trees).where(F.col("score") < jobs.QUALITY_THRESHOLD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -74,11 +85,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of ``folder``; each stage's result is written and read again."""
+def run(spark: SparkSession, folder: str, labelled: str | None = None) -> DataFrame:
+    """All stages over the documents of ``folder``; each stage's result is written and read again.
+
+    ``labelled`` is a folder whose documents and labels teach quality, if not ``folder`` itself.
+    """
     docs = jobs.table(spark, folder, "documents")
     for name, stage in STAGES:
         path = work_dir(spark, name.replace(" ", "-"))
-        stage(spark, docs, folder).write.parquet(path)
+        kept = stage(spark, docs, folder, labelled) if stage is keep_quality else stage(spark, docs, folder)
+        kept.write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -20,3 +20,20 @@ def test_stages_on_odd_rows(spark, data_root):
 def test_stages_without_documents(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").limit(0)
     assert all(stage(spark, docs, sf_small).count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
+def test_quality_of_documents_without_labels(spark, sf_small, scratch):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").withColumn("doc_id", F.col("doc_id") + 10**9)
+    ids = {r.doc_id for r in docs.collect()}
+    assert {r.doc_id for r in corpus_pipeline.keep_quality(spark, docs, sf_small).collect()} == ids
+    bad = spark.createDataFrame([(i, 0) for i in ids], "doc_id long, quality int")
+    bad.write.parquet(f"{scratch}/labels.parquet")
+    assert {r.doc_id for r in corpus_pipeline.keep_quality(spark, docs, scratch).collect()} == ids
+
+
+def test_quality_learned_from_another_corpus(spark, sf, scratch):
+    docs = spark.read.parquet(f"{sf}/documents.parquet")
+    crawl = docs.withColumn("doc_id", F.col("doc_id") + 10**9)
+    kept = {r.doc_id + 10**9 for r in corpus_pipeline.keep_quality(spark, docs, sf).collect()}
+    found = {r.doc_id for r in corpus_pipeline.keep_quality(spark, crawl, scratch, labelled=sf).collect()}
+    assert found == kept and 0 < len(found) < docs.count()

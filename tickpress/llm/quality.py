@@ -106,6 +106,10 @@ class FlatTrees:
         feature, threshold, left, right, value = map(np.array, zip(*nodes, strict=True))
         return cls(np.array(roots), feature, threshold, left, right, value, model.getMaxDepth())
 
+    def tell_apart(self) -> bool:
+        """Whether any tree splits; if none does, every document gets the same score."""
+        return bool((self.left != np.arange(len(self.left))).any())
+
     def score(self, rows: np.ndarray) -> np.ndarray:
         """Probability of label 1 for each row of statistics."""
         at = np.broadcast_to(self.roots, (len(rows), len(self.roots)))
@@ -130,6 +134,20 @@ def learn_trees(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> FlatTrees
         GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=STEP, maxBins=64, minInstancesPerNode=5, seed=7).fit(sample))
 
 
+def learn_quality(found: DataFrame, labels: DataFrame, learn: Column | None = None, label: str = "quality") -> FlatTrees:
+    """Trees from the statistics of documents and their ``labels``; see ``score_quality``."""
+    known = labels.select("doc_id", F.col(label).alias("label")).where(F.col("label").isin(0, 1))
+    return learn_trees(found.join(known if learn is None else known.where(learn), "doc_id"))
+
+
+def score_statistics(found: DataFrame, trees: FlatTrees) -> DataFrame:
+    """``doc_id`` and ``score`` for each row of ``document_statistics``."""
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"doc_id": rows["doc_id"], "score": trees.score(np.stack(rows["statistics"].to_numpy()))})
+
+    return map_slices(found, score, doc_id=pa.int64(), score=pa.float64())
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = None, doc_id: str = "doc_id",
                   text: str = "text", label: str = "quality") -> DataFrame:
     """One row per document: ``doc_id`` and ``score``, the probability that its label is 1.
@@ -140,10 +158,4 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column | None = Non
     scored like any other; repeated documents each get their row.
     """
     found = cut_lineage(document_statistics(docs, doc_id, text))
-    known = labels.select("doc_id", F.col(label).alias("label")).where(F.col("label").isin(0, 1))
-    trees = learn_trees(found.join(known if learn is None else known.where(learn), "doc_id"))
-
-    def score(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"doc_id": rows["doc_id"], "score": trees.score(np.stack(rows["statistics"].to_numpy()))})
-
-    return map_slices(found, score, doc_id=pa.int64(), score=pa.float64())
+    return score_statistics(found, learn_quality(found, labels, learn, label))
