@@ -9,6 +9,8 @@ word by word.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,11 @@ PASSAGE = 13
 # ... if at least this share of them stand at the same places.
 SIMILARITY = 0.8
 # 1: the word counts, 0: it may differ. Any two replaced words in a passage leave at
-# least one place where this mask fits unspoiled, so no such passage is missed.
-MASKS = ("11010011",)
+# least one place where the first mask fits unspoiled, so no such passage is missed.
+# Items of 8 to 12 words have fewer places and need all masks for the same.
+MASKS = ("11010011", "110111", "110001011")
+# Items with fewer words are found by exact copies only: one other word makes another question.
+LEAST_WORDS = 8
 # Seeds of all items, or ids of candidate documents, that are broadcast at most: tens of MB.
 BROADCAST_ROWS = 1_000_000
 
@@ -31,14 +36,30 @@ def words_of(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def seeds(texts: DataFrame, mask: str) -> DataFrame:
-    """``id``, ``seed`` and its position ``at`` for every place where the mask fits a text's ``words``."""
-    places = [i for i, bit in enumerate(mask) if bit == "1"]
-    fits = F.greatest(F.size("hashes") - (len(mask) - 1), F.lit(0))
+def masks_for(words: int) -> tuple[str, ...]:
+    """Masks that find every leak of an item with so many words."""
+    if words < LEAST_WORDS:
+        return ("1" * words,)
+    return MASKS if words < PASSAGE else MASKS[:1]
+
+
+def seeds(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
+    """``id``, ``seed`` and its position ``at`` for every place where a mask fits a text's ``words``.
+
+    Masks end with 1. Where only shorter masks fit, the others have a null seed.
+    """
+    places = sorted({i for mask in masks for i, bit in enumerate(mask) if bit == "1"})
+    fits = F.greatest(F.size("hashes") - (min(map(len, masks)) - 1), F.lit(0))
     hashed = texts.select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     under = F.arrays_zip(*[F.slice("hashes", i + 1, fits).alias(f"w{i}") for i in places])
-    return hashed.select("id", F.posexplode(under).alias("at", "under")).select(
-        "id", "at", F.xxhash64(F.lit(mask), *[F.col("under")[f"w{i}"] for i in places]).alias("seed"))
+    placed = hashed.select("id", F.posexplode(under).alias("at", "under"))
+
+    def seed(mask: str) -> Column:
+        words = [F.col("under")[f"w{i}"] for i, bit in enumerate(mask) if bit == "1"]
+        return F.when(words[-1].isNotNull(), F.xxhash64(F.lit(mask), *words))
+
+    found = seed(masks[0]) if len(masks) == 1 else F.explode(F.array(*map(seed, masks)))
+    return placed.select("id", "at", found.alias("seed"))
 
 
 def _best_passage(doc: Column, item: Column, shift: Column) -> Column:
@@ -56,21 +77,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     """One row per document and benchmark item that it leaks: ``doc_id``, ``item_id``, ``similarity``.
 
     ``similarity`` is the largest share of words in place over all passages of 13 words
-    (the whole item, if shorter), 0.8 or more. Items with fewer than 8 words carry no
-    seed and are never reported, nor are null or empty texts. Repeated rows give one
-    result. Case and punctuation don't matter.
+    (the whole item, if shorter), 0.8 or more. Items with fewer than 8 words must occur
+    unchanged; one of a single word is found wherever that word stands. Null and empty
+    texts are never reported. Repeated rows give one result. Case and punctuation don't
+    matter.
     """
     texts = own_columns(docs, id=doc_id, text=text)
     items = cut_lineage(own_columns(benchmark, id=item_id, text=item_text).select(
-        "id", words_of(F.col("text")).alias("words")).distinct())
-    hits = None
-    for mask in MASKS:
-        known = cut_lineage(seeds(items, mask).select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "seed"))
-        shared = seeds(texts.select("id", words_of(F.col("text")).alias("words")), mask).join(
-            broadcast_up_to(known, BROADCAST_ROWS), "seed")
-        found = shared.select(F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        hits = found if hits is None else hits.unionByName(found)
-    hits = cut_lineage(hits.distinct())
+        "id", words_of(F.col("text")).alias("words")).where(F.get("words", F.lit(0)) != "").distinct())
+    length = F.least(F.size("words"), F.lit(PASSAGE))
+    lengths = [row[0] for row in items.select(length).distinct().collect()] or [PASSAGE]
+    groups: dict[tuple[str, ...], list[int]] = {}
+    for n in sorted(lengths):
+        groups.setdefault(masks_for(n), []).append(n)
+    known = cut_lineage(reduce(DataFrame.unionByName, [
+        seeds(items.where(length.isin(group)), masks) for masks, group in groups.items()]
+    ).where("seed is not null").select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "seed"))
+    masks = tuple(dict.fromkeys(mask for group in groups for mask in group))
+    shared = seeds(texts.select("id", words_of(F.col("text")).alias("words")), masks).join(
+        broadcast_up_to(known, BROADCAST_ROWS), "seed")
+    hits = cut_lineage(shared.select(
+        F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     ids = cut_lineage(hits.select("doc_id").distinct())
     candidates = texts.join(broadcast_up_to(ids, BROADCAST_ROWS), texts["id"].eqNullSafe(ids["doc_id"]), "left_semi")
     candidates = cut_lineage(candidates.select("id", words_of(F.col("text")).alias("words")))
