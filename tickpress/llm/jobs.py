@@ -19,8 +19,11 @@ from tickpress.llm.bpe import encode_texts
 from tickpress.llm.chat import format_replies, read_chat, turns_as_replies, unescape
 from tickpress.llm.decontamination import find_leaks
 from tickpress.llm.embeddings import link_embeddings
+from tickpress.llm.filters import audit_filters
 from tickpress.llm.frames import map_slices
 from tickpress.llm.html import main_text
+from tickpress.llm.infill import move_middle, parts, restore
+from tickpress.llm.products import search_products
 from tickpress.llm.quality import score_quality
 from tickpress.llm.repeats import remove_repeats
 from tickpress.llm.secrets import scan_secrets
@@ -160,3 +163,27 @@ def remove_repeated_passages(spark: SparkSession, folder: str, length: int = 200
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def audit_document_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five common filters remove from the documents of each language, in every order."""
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+# One vector in so many asks for its nearest ones.
+QUERY_EVERY = 50
+
+
+def search_embeddings(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` embeddings with the highest inner product for every fiftieth embedding."""
+    return search_products(table(spark, folder, "embeddings"), F.col("vec_id") % QUERY_EVERY == 0, k)
+
+
+def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-middle form of every document, with digests of the output and of the text rebuilt from it."""
+    moved = move_middle(table(spark, folder, "documents")).withColumn("parts", parts(F.col("output"), F.col("form")))
+    return moved.select(
+        "doc_id", "n", "form", *[F.length(F.col("parts")[i]).cast("long").alias(f"{name}_chars")
+                                 for i, name in enumerate(("prefix", "middle"))],
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("parts")), 256).alias("restored_sha256"))
