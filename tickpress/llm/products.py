@@ -69,7 +69,7 @@ def best(queries: Block, found: Block, k: int, floor: np.ndarray) -> tuple[np.nd
             break
         bound = (queries.leading[asking] @ found.leading[step].T + np.outer(queries.rest[asking], found.rest[step])
                  + SLACK * np.outer(queries.length[asking], found.length[step]))
-        able = bound >= floor[asking][:, None]
+        able = bound >= np.where(floor == NONE, -np.inf, floor)[asking][:, None]
         asking, step = asking[able.any(1)], step[able.any(0)]
         if not len(asking):
             continue
