@@ -42,6 +42,11 @@ def landing_time(datetime_text: Column, hours: int = LANDING_SHIFT_HOURS) -> Col
     return parsed + F.make_dt_interval(F.lit(0), F.lit(hours))
 
 
+def landing_clock(instant: Column, time_zone: Column, hours: int = LANDING_SHIFT_HOURS) -> Column:
+    """A UTC instant on the landing clock of an exchange: its wall clock plus ``hours``."""
+    return F.from_utc_timestamp(instant, time_zone) + F.make_dt_interval(F.lit(0), F.lit(hours))
+
+
 def message_time(text: Column) -> Column:
     """Message ``time`` text to a UTC timestamp, or null."""
     t = text

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tickpress.operators import bars as B
 from tickpress.operators import ingest as I
 from tickpress.operators import joins as J
+from tickpress.operators.versions import row_changes
 from tickpress.plans import daily, ingest, messages, news, prices
-from tickpress.session import work_dir
+from tickpress.session import cut_lineage, work_dir
 from tickpress.sources.csv_history import read_csv_history
-from tickpress.sources.sinks import overwrite_partitioned
+from tickpress.sources.sinks import overwrite_partitioned, overwrite_table
 from tickpress.sources.tables import read_table
 
 
@@ -140,3 +141,21 @@ def nightly_refresh(spark: SparkSession, base: str, database: str | None = None)
         rows = days.groupBy("day").agg(*[F.count(F.lit(1) if n == name else F.lit(None)).alias(n) for n in counts])
         found = rows if found is None else found.unionByName(rows)
     return found.groupBy("day").agg(*[F.sum(n).alias(n) for n in counts])
+
+
+def nightly_changes(spark: SparkSession, base: str, as_of=ingest.DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Rows of the stored bar-news table that a nightly run adds and removes once new bars have landed.
+
+    Stores the table as it was and as it is with the increment merged into tick history, and
+    compares the two as stored. Readers can bring a copy up to date without loading it again.
+    """
+    out = out or work_dir(spark, "bar-news-versions")
+    ticks = read_table(spark, base, "ticks")
+    enriched = cut_lineage(daily.enriched_news(spark, base))
+    increment = cut_lineage(ingest.ingest_tick_increment(spark, base, as_of))
+    versions = []
+    for name, history in (("before", ticks), ("after", I.upsert_ticks(ticks, increment))):
+        rows = J.bars_with_news(cut_lineage(B.daily_bars(history)), enriched)
+        overwrite_table(rows, f"{out}/{name}")
+        versions.append(_read(spark, f"{out}/{name}", rows))
+    return row_changes(*versions)

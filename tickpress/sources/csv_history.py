@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from tickpress.sources.sinks import every_core_writes
 from tickpress.sources.tables import PRICE_FIELDS, SCHEMAS
 
 # Microsecond timestamps keep sub-minute ticks exact through the text round trip.
@@ -31,18 +32,26 @@ def land_ticks_csv(ticks: DataFrame, path: str) -> None:
     by directory and splits a company holding a large share of the rows over
     several tasks.
     """
-    _append_csv(ticks.select(*CSV_FIELDS, "Company").hint("rebalance", "Company"), path)
+    with every_core_writes(ticks.sparkSession):
+        _append_csv(ticks.select(*CSV_FIELDS, "Company").hint("rebalance", "Company"), path)
+
+
+# Tasks that share the companies of one day.
+WRITERS_PER_DAY = 4
 
 
 def land_slices_csv(slices: DataFrame, path: str) -> None:
     """Append each company's slice of one day as one headed CSV file in the company's directory.
 
-    ``slices`` has a ``slice_day`` and should be materialised: each day is a write of
-    its own, in which a company's rows go to one task.
+    One job writes all of them. A task gets some companies of a single ``slice_day``, so that no
+    two slices of a company end in one file. Pass a materialised table: its days are counted first.
     """
-    for row in slices.select("slice_day").distinct().orderBy("slice_day").collect():
-        day = slices.where(F.col("slice_day") == F.lit(row["slice_day"]))
-        _append_csv(day.select(*CSV_FIELDS, "Company").repartition("Company"), path)
+    first, last = slices.agg(F.min("slice_day"), F.max("slice_day")).first()
+    if first is None:
+        return
+    writer = F.date_diff("slice_day", F.lit(first)) * WRITERS_PER_DAY + F.pmod(F.hash("Company"), F.lit(WRITERS_PER_DAY))
+    tasks = ((last - first).days + 1) * WRITERS_PER_DAY
+    _append_csv(slices.repartitionById(tasks, writer).select(*CSV_FIELDS, "Company"), path)
 
 
 def _append_csv(rows: DataFrame, path: str) -> None:

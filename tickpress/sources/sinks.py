@@ -2,8 +2,9 @@
 
 Tables are Parquet folders, optionally registered in the session catalog.
 Partitioned writes use the ``rebalance`` hint on the partition columns:
-adaptive execution then clusters rows by folder, merges small partitions and
-splits a skewed one, so a hot day or channel is written by several tasks.
+adaptive execution then clusters rows by folder and splits a skewed one, so a hot
+day or channel is written by several tasks. Their cost is in the folders as much as
+in the bytes, so small partitions are merged only as far as every core keeps work.
 Whole days are replaced one by one, so that a partition of the day which the new
 data no longer has disappears. A full-table replacement that readers
 must see atomically writes a new version folder and then repoints the
@@ -14,14 +15,32 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Adaptive execution merges shuffled partitions up to this size even if cores stay idle.
+MERGE_UP_TO = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+
+@contextmanager
+def every_core_writes(spark: SparkSession) -> Iterator[None]:
+    """Writes started inside are spread over all cores, however few bytes they have."""
+    before = spark.conf.get(MERGE_UP_TO)
+    spark.conf.set(MERGE_UP_TO, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(MERGE_UP_TO, before)
+
+
 def append_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
     """Append rows, one folder per partition value."""
-    df.hint("rebalance", *by).write.partitionBy(*by).mode("append").parquet(path)
+    with every_core_writes(df.sparkSession):
+        df.hint("rebalance", *by).write.partitionBy(*by).mode("append").parquet(path)
 
 
 def replace_days(df: DataFrame, path: str, days: list[dt.date], by: list[str]) -> None:
@@ -42,12 +61,13 @@ def replace_days(df: DataFrame, path: str, days: list[dt.date], by: list[str]) -
 
 def overwrite_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
     """Replace the whole table, partitioned by ``by``."""
-    (
-        df.hint("rebalance", *by).write.partitionBy(*by)
-        .option("partitionOverwriteMode", "static")
-        .mode("overwrite")
-        .parquet(path)
-    )
+    with every_core_writes(df.sparkSession):
+        (
+            df.hint("rebalance", *by).write.partitionBy(*by)
+            .option("partitionOverwriteMode", "static")
+            .mode("overwrite")
+            .parquet(path)
+        )
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:

@@ -55,6 +55,7 @@ SCHEMAS: dict[str, StructType] = {
     "feeds": _schema(("url", StringType()), ("channel_code", StringType())),
     "feed_fetches": _schema(("url", StringType()), ("day", DateType()), ("xml", StringType())),
     "lexicon": _schema(("word", StringType()), ("kind", StringType()), ("weight", DoubleType())),
+    "exchanges": _schema(("exchange", StringType()), ("time_zone", StringType())),
 }
 
 NEWS_COLUMNS = ("title", "link", "description", "pubDate", "channel_code", "day")
