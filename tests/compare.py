@@ -6,9 +6,10 @@ import os
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
 
 TABLES = ("companies", "ticks", "quote_polls", "cursors", "tick_messages", "news_items", "feeds",
-          "feed_fetches", "lexicon")
+          "feed_fetches", "lexicon", "exchanges")
 
 
 def duckdb_result(base: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -23,6 +24,18 @@ def duckdb_result(base: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
 
 
+def duckdb_over(tables: dict, sql: str, **params) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of ``sql`` over Spark DataFrames, given by table name; instants without a zone."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name, df in tables.items():
+        found = df.toArrow()
+        con.register(name, found.cast(pa.schema(
+            [f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in found.schema])))
+    cur = con.execute(sql, params or None)
+    return [d[0] for d in cur.description], [tuple(_norm(x) for x in r) for r in cur.fetchall()]
+
+
 def _norm(v):
     if v is None:
         return None

@@ -19,7 +19,8 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 # The end of a whole document: only white space, comments and instructions follow the root.
-DOCUMENT_END = r"(?s)</rss\s*>(\s|<!--.*?-->|<\?.*?\?>)*\z"
+# The quantifiers never give back what they took, so a long tail needs no stack.
+DOCUMENT_END = r"(?s)</rss\s*+>(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z"
 
 
 def feed_registry(feeds: DataFrame) -> DataFrame:
