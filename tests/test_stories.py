@@ -3,6 +3,7 @@
 import datetime as dt
 
 from tickpress.operators.sessions import exchange_calendar
+from tickpress.operators.similarity import story_links
 from tickpress.operators.stories import mover_headlines, story_clusters
 
 
@@ -41,3 +42,13 @@ def test_calendar_tells_holidays_from_weekends(spark):
     assert len(found) == 26 and {r.exchange for r in found.values()} == {"NAM"}
     assert found[day(20)].status == "holiday" and found[day(9)].status == "weekend" and found[day(9)].companies == 0
     assert tuple(found[day(4)])[2:] == ("open", 1, dt.datetime(2024, 3, 4, 9), dt.datetime(2024, 3, 4, 16))
+
+
+def test_copies_are_tied_to_one_link(spark):
+    text = "the same long story about a company and its very good year in markets abroad"
+    rows = [(f"copy{i:03d}", text) for i in range(200)] + [("other1", text + " today"), ("other2", text + " today"), ("alone", "nothing like it at all")]
+    news = spark.createDataFrame([("", link, t, None, "c", day(1)) for link, t in rows * 2],
+                                 "title string, link string, description string, pubDate string, channel_code string, day date")
+    links = story_links(news)
+    assert links.count() == 201
+    assert [len(r["links"]) for r in story_clusters(links, news).collect()] == [202]

@@ -34,8 +34,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Links have no direction; repeated links, links to oneself and links with a null
     end are allowed and change nothing. Nodes without a link to another have no row.
     """
-    links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(
-        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("a") != F.col("b"))).distinct()
+    # Each round reads the links more than once, so they are stored before the first.
+    links = cut_lineage(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(
+        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("a") != F.col("b"))).distinct())
     seen = None
     while True:
         links = cut_lineage(_small_star(_large_star(links)))

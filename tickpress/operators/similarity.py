@@ -70,9 +70,8 @@ def minhash(sh: F.Column, num_hashes: int) -> F.Column:
     return _signature_udf(num_hashes)(F.transform(sh, lambda s: F.xxhash64(s)))
 
 
-def near_duplicate_links(news: DataFrame, threshold: float = 0.8, num_hashes: int = NUM_HASHES,
-                         rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
-    """Pairs of different links whose cleaned texts reach ``threshold`` Jaccard similarity."""
+def _similar_texts(news: DataFrame, threshold: float, num_hashes: int, rows_per_band: int) -> tuple[DataFrame, DataFrame]:
+    """Links with the texts they carry (link, tid), and pairs of texts that reach ``threshold``."""
     items = news.where(F.col("link").isNotNull() & F.col("description").isNotNull()).select(
         "link", clean_html(F.col("description")).alias("text")
     ).distinct()
@@ -103,6 +102,13 @@ def near_duplicate_links(news: DataFrame, threshold: float = 0.8, num_hashes: in
         (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("jaccard"),
     ).where(F.col("jaccard") >= threshold)
     links = items.join(texts.select("text", "tid"), "text").select("link", "tid")
+    return links, scored
+
+
+def near_duplicate_links(news: DataFrame, threshold: float = 0.8, num_hashes: int = NUM_HASHES,
+                         rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
+    """Pairs of different links whose cleaned texts reach ``threshold`` Jaccard similarity."""
+    links, scored = _similar_texts(news, threshold, num_hashes, rows_per_band)
     la = links.select(F.col("link").alias("l1"), F.col("tid").alias("ta"))
     lb = links.select(F.col("link").alias("l2"), F.col("tid").alias("tb"))
     across = scored.join(la, "ta").join(lb, "tb").select("l1", "l2", "jaccard")
@@ -112,3 +118,19 @@ def near_duplicate_links(news: DataFrame, threshold: float = 0.8, num_hashes: in
     return pairs.select(
         F.least("l1", "l2").alias("link_a"), F.greatest("l1", "l2").alias("link_b"), "jaccard"
     ).groupBy("link_a", "link_b").agg(F.max("jaccard").alias("jaccard"))
+
+
+def story_links(news: DataFrame, threshold: float = 0.8, num_hashes: int = NUM_HASHES,
+                rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
+    """As few pairs of links as hold all near copies together, for grouping them.
+
+    Links with the same text are tied to the smallest of them, which alone is tied to links
+    with similar texts: a story printed a hundred thousand times has about as many pairs.
+    """
+    links, scored = _similar_texts(news, threshold, num_hashes, rows_per_band)
+    links = cut_lineage(links)
+    first = links.groupBy("tid").agg(F.min("link").alias("first"))
+    same = links.join(first, "tid").where("link != first").select(F.col("first").alias("link_a"), F.col("link").alias("link_b"))
+    across = scored.join(first.select(F.col("tid").alias("ta"), F.col("first").alias("link_a")), "ta").join(
+        first.select(F.col("tid").alias("tb"), F.col("first").alias("link_b")), "tb")
+    return same.unionByName(across.select("link_a", "link_b"))

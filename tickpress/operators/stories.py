@@ -35,8 +35,11 @@ def mover_headlines(movers: DataFrame, returns: DataFrame, actions: DataFrame, e
     splits = actions.where("kind = 'split'").select("Company", "Date", F.lit(True).alias("split")).distinct()
     known = movers.join(returns.select("Company", "Date", "prev_Date"), ["Company", "Date"]).join(
         splits, ["Company", "Date"], "left")
-    said = mention_pairs(enriched).select("symbol", "link", "title", "sentiment", "day", "channel_code")
-    since = (F.col("Company") == F.col("symbol")) & (F.col("day") > F.col("prev_Date")) & (F.col("day") <= F.col("Date"))
-    return known.join(said, since, "left").groupBy(
-        "Date", "rank", "Company", "ret", F.coalesce("split", F.lit(False)).alias("split"), "link", "title").agg(
+    # Each day since the previous bar is a key of its own, so that a company's older news is never met.
+    days = known.select("Date", "Company", F.explode(F.sequence(F.date_add("prev_Date", 1), "Date")).alias("day"))
+    said = mention_pairs(enriched).select(F.col("symbol").alias("Company"), "day", "link", "title", "sentiment", "channel_code")
+    headlines = days.join(said, ["Company", "day"]).groupBy("Date", "Company", "link", "title").agg(
         F.avg("sentiment").alias("sentiment"), F.min("day").alias("day"), F.countDistinct("channel_code").alias("channels"))
+    return known.join(headlines, ["Date", "Company"], "left").select(
+        "Date", "rank", "Company", "ret", F.coalesce("split", F.lit(False)).alias("split"), "link", "title", "sentiment",
+        "day", F.coalesce("channels", F.lit(0).cast("long")).alias("channels"))

@@ -16,7 +16,7 @@ from tickpress.operators.versions import row_changes
 from tickpress.plans import daily, ingest, messages, news, prices
 from tickpress.session import cut_lineage, work_dir
 from tickpress.sources.csv_history import read_csv_history
-from tickpress.sources.sinks import overwrite_partitioned, overwrite_table
+from tickpress.sources.sinks import overwrite_partitioned, overwrite_table, publish_version
 from tickpress.sources.tables import read_table
 
 
@@ -25,6 +25,11 @@ def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
+def _landed(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Landed tick history at the companies and times of ``rows``; earlier runs may have landed more."""
+    return read_csv_history(spark, path).join(rows.select("Company", "Time"), ["Company", "Time"], "left_semi")
+
+
 def enrich_news(spark: SparkSession, base: str, day=None, out: str | None = None) -> DataFrame:
     """Stores enriched news by day and channel: one fetch ``day``, or the whole table anew."""
     out = out or work_dir(spark, "enriched-news")
@@ -33,7 +38,8 @@ def enrich_news(spark: SparkSession, base: str, day=None, out: str | None = None
         overwrite_partitioned(rows, out, ["day", "channel_code"])
     else:
         rows = news.run_enrich_news(spark, base, out, day)
-    return _read(spark, out, rows)
+    found = _read(spark, out, rows)
+    return found if day is None else found.where(F.col("day") == F.lit(day).cast("date"))
 
 
 def reprocess_news_days(spark: SparkSession, base: str, from_day=news.DEFAULT_REPROCESS_FROM,
@@ -55,7 +61,7 @@ def ingest_tick_increment(spark: SparkSession, base: str, as_of=ingest.DEFAULT_A
     """Lands the increment as CSV by company, moves the cursors and returns the landed rows."""
     out = out or work_dir(spark, "increment")
     rows = ingest.run_ingest_tick_increment(spark, base, f"{out}/ticks", f"{out}/cursors", as_of, as_of)
-    return rows if rows.isEmpty() else read_csv_history(spark, f"{out}/ticks").select(*rows.columns)
+    return rows if rows.isEmpty() else _landed(spark, f"{out}/ticks", rows).select(*rows.columns)
 
 
 def advance_cursors(spark: SparkSession, base: str, as_of=ingest.DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
@@ -76,7 +82,24 @@ def backfill_tick_history(spark: SparkSession, base: str, as_of=ingest.DEFAULT_A
     rows = ingest.run_backfill_tick_history(spark, base, f"{out}/ticks", f"{out}/cursors", as_of, as_of)
     if rows.isEmpty():
         return rows
-    return read_csv_history(spark, f"{out}/ticks").withColumnRenamed("Date", "slice_day").select(*rows.columns)
+    return _landed(spark, f"{out}/ticks", rows).withColumnRenamed("Date", "slice_day").select(*rows.columns)
+
+
+def upsert_tick_history(spark: SparkSession, base: str, as_of=ingest.DEFAULT_AS_OF, table: str | None = None) -> DataFrame:
+    """Replaces a catalog table of tick history by its merge with the increment, in one commit; returns it.
+
+    Without a ``table``, the job makes one for the run and takes it out of the catalog again.
+    """
+    root = work_dir(spark, "tick-history")
+    name = table or f"tick_history_{root.rpartition('-')[2]}"
+    if not spark.catalog.tableExists(name):
+        publish_version(spark, read_table(spark, base, "ticks"), name, root)
+    increment = cut_lineage(ingest.ingest_tick_increment(spark, base, as_of))
+    version = ingest.run_upsert_tick_history(spark, spark.table(name), increment, name, root)
+    if table is None:
+        # The table only points at its files, which stay.
+        spark.sql(f"DROP TABLE {name}")
+    return spark.read.parquet(version)
 
 
 def feeds_to_news(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -109,17 +132,15 @@ def publish_ticks(spark: SparkSession, base: str, out: str | None = None) -> Dat
 NIGHTLY_TABLES = ("enriched_news", "bar_news", "daily_sentiment", "daily_spreads")
 
 
-def nightly_refresh(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
+def nightly_refresh(spark: SparkSession, base: str, database: str = "nightly") -> DataFrame:
     """Rebuilds the daily tables of catalog ``database``, each from the one before; returns row counts by day.
 
     Every run computes the tables from the whole input and replaces them, so late input
-    and reruns lead to the same tables as a single run. Without a name, a new database is
+    and reruns lead to the same tables as a single run. A database that does not exist is
     made in the shared checkpoint directory.
     """
-    if database is None:
-        location = work_dir(spark, "nightly")
-        database = f"nightly_{location.rpartition('-')[2]}"
-        spark.sql(f"CREATE DATABASE `{database}` LOCATION '{location}'")
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE `{database}` LOCATION '{work_dir(spark, database)}'")
     enriched, bar_news, sentiment, spreads = (f"`{database}`.{name}" for name in NIGHTLY_TABLES)
 
     def store(rows: DataFrame, name: str, *by: str) -> DataFrame:
@@ -140,7 +161,8 @@ def nightly_refresh(spark: SparkSession, base: str, database: str | None = None)
     for name, days in counts.items():
         rows = days.groupBy("day").agg(*[F.count(F.lit(1) if n == name else F.lit(None)).alias(n) for n in counts])
         found = rows if found is None else found.unionByName(rows)
-    return found.groupBy("day").agg(*[F.sum(n).alias(n) for n in counts])
+    # Counted now, as the next run replaces the tables.
+    return cut_lineage(found.groupBy("day").agg(*[F.sum(n).alias(n) for n in counts]))
 
 
 def nightly_changes(spark: SparkSession, base: str, as_of=ingest.DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
