@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickpress.operators import news as N
 from tickpress.operators import newsstats as S
+from tickpress.operators import patterns as P
 from tickpress.sources import feeds as FD
 from tickpress.session import cut_lineage
 from tickpress.sources.sinks import append_partitioned, replace_days
@@ -132,3 +133,13 @@ def run_feeds_to_news(spark: SparkSession, base: str, news_out: str, errors_out:
     return rows, errors
 
 
+
+
+def mention_words(spark: SparkSession, base: str) -> DataFrame:
+    """Words in which each company's pattern hits the news, to find patterns that hit ordinary words."""
+    return P.mention_words(enrich_news(spark, base), read_table(spark, base, "companies"))
+
+
+def missed_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """Companies that articles name without counting as mentions."""
+    return P.missed_mentions(enrich_news(spark, base), read_table(spark, base, "companies"))

@@ -116,6 +116,11 @@ def quarantine_bad_messages(spark: SparkSession, base: str, out: str | None = No
     return spark.read.parquet(f"{out}/rejects")
 
 
+def window_corrections(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Publishes the live windows that late messages changed and returns them."""
+    return messages.run_window_corrections(spark, base, "parquet", {"path": out or work_dir(spark, "corrections")})
+
+
 def validate_companies(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Stores the report on flagged companies and returns it."""
     return prices.run_validate_companies(spark, base, out or work_dir(spark, "company-report"))
