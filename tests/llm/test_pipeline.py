@@ -37,3 +37,17 @@ def test_quality_learned_from_another_corpus(spark, sf, scratch):
     kept = {r.doc_id + 10**9 for r in corpus_pipeline.keep_quality(spark, docs, sf).collect()}
     found = {r.doc_id for r in corpus_pipeline.keep_quality(spark, crawl, scratch, labelled=sf).collect()}
     assert found == kept and 0 < len(found) < docs.count()
+
+
+def test_documents_without_an_id_or_with_a_shared_one(spark, sf_small, scratch):
+    # The passwords are made up for the test.
+    item = spark.read.parquet(f"{sf_small}/benchmark.parquet").where("text is not null").first()["text"]
+    texts = [(None, "one text without an id password=abcdefgh1"), (None, "quite another text that has no id either"), (7, "first of two texts that share an id token=abcdefgh2"),
+             (7, "second text under the same number, unlike the other"), (7, "second text under the same number, unlike the other"), (7, f"a leak: {item}"), (None, f"here too: {item}")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in texts], "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs.write.parquet(f"{scratch}/{name}")
+        docs = stage(spark, spark.read.parquet(f"{scratch}/{name}"), sf_small)
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == [
+        (0, "one text without an id <secret>"), (0, "quite another text that has no id either"),
+        (7, "first of two texts that share an id <secret>"), (7, "second text under the same number, unlike the other")]

@@ -27,6 +27,9 @@ SIMILARITY = 0.8
 MASKS = ("11010011", "110111", "110001011")
 # Items with fewer words are found by exact copies only: one other word makes another question.
 LEAST_WORDS = 8
+# Items with even fewer are names and phrases that any text may mention; only a document that
+# says nothing else is a copy.
+LEAST_QUOTED = 5
 # Seeds of all items, or ids of candidate documents, that are broadcast at most: tens of MB.
 BROADCAST_ROWS = 1_000_000
 
@@ -78,13 +81,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
     ``similarity`` is the largest share of words in place over all passages of 13 words
     (the whole item, if shorter), 0.8 or more. Items with fewer than 8 words must occur
-    unchanged; one of a single word is found wherever that word stands. Null and empty
-    texts are never reported. Repeated rows give one result. Case and punctuation don't
-    matter.
+    unchanged, and those with fewer than 5 must be the whole document: texts that merely
+    mention them don't leak. Null and empty texts are never reported. Repeated rows give
+    one result. Case and punctuation don't matter.
     """
     texts = own_columns(docs, id=doc_id, text=text)
-    items = cut_lineage(own_columns(benchmark, id=item_id, text=item_text).select(
+    listed = cut_lineage(own_columns(benchmark, id=item_id, text=item_text).select(
         "id", words_of(F.col("text")).alias("words")).where(F.get("words", F.lit(0)) != "").distinct())
+    brief = listed.where(F.size("words") < LEAST_QUOTED)
+    items = listed.where(F.size("words") >= LEAST_QUOTED)
     length = F.least(F.size("words"), F.lit(PASSAGE))
     lengths = [row[0] for row in items.select(length).distinct().collect()] or [PASSAGE]
     groups: dict[tuple[str, ...], list[int]] = {}
@@ -105,9 +110,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
         hits.join(candidates.withColumnRenamed("words", "doc_words"), hits["doc_id"].eqNullSafe(candidates["id"])).drop("id")
         .join(items.withColumnRenamed("words", "item_words"), F.col("item_id").eqNullSafe(F.col("id")))
     )
-    return (
+    found = (
         aligned.select("doc_id", "item_id",
                        _best_passage(F.col("doc_words"), F.col("item_words"), F.col("shift")).alias("similarity"))
         .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
         .where(F.col("similarity") >= SIMILARITY)
     )
+    if brief.isEmpty():
+        return found
+    whole = texts.select(F.col("id").alias("doc_id"), words_of(F.col("text")).alias("words")).where(
+        F.size("words") < LEAST_QUOTED).join(brief.withColumnRenamed("id", "item_id"), "words")
+    return found.unionByName(whole.select("doc_id", "item_id", F.lit(1.0).alias("similarity")).distinct())

@@ -63,7 +63,8 @@ def map_slices(df: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE):
-                found = function(batch.slice(start, SLICE).to_pandas())
+                # Integers beside nulls stay integers; as floats, large ids would run into each other.
+                found = function(batch.slice(start, SLICE).to_pandas(integer_object_nulls=True))
                 yield pa.RecordBatch.from_pandas(found, schema, preserve_index=False)
 
     return df.mapInArrow(run, from_arrow_schema(schema))

@@ -72,7 +72,7 @@ def with_repository(docs: DataFrame) -> DataFrame:
 
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Credentials in every document: counts by pattern, and the spans found."""
+    """Credentials in every document: counts by pattern, the spans found, and those that are copied examples."""
     docs = with_repository(table(spark, folder, "documents"))
     spans = F.col("spans")
     base = F.filter(spans, lambda s: s["kind"] != "owned")
@@ -87,7 +87,7 @@ def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
         F.sha2(listed(base), 256).alias("base_sha256"),
-        listed(spans).alias("spans"))
+        listed(spans).alias("spans"), listed(F.filter(spans, lambda s: s["copied"])).alias("copied_spans"))
 
 
 # Words in a shingle, and bits by which fingerprints of near-duplicates may differ.
@@ -124,7 +124,10 @@ def leaking_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_conversations(conversations: DataFrame) -> DataFrame:
-    """Digests of all formatted conversations, read back from the formatted text."""
+    """Digests of all formatted conversations, read back from the formatted text.
+
+    Rows without a ``conv_id`` make one conversation without an id.
+    """
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
 
@@ -133,7 +136,7 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
         learned = ["".join(unescape(text[s["start"]:s["end"]]) for s in spans)
                    for text, spans in zip(rows["text"], rows["learned"], strict=True)]
         return pd.DataFrame({
-            "conv_id": [int(root.rpartition(":")[0]) for root in rows["root"]],
+            "conv_id": pd.Series([int(root.rpartition(":")[0]) if ":" in root else None for root in rows["root"]], dtype=object),
             "n_turns": [len(t) for t in turns],
             "turns_sha256": [digest("".join(f"{role}\n{text}\n" for role, text in t)) for t in turns],
             "loss_chars": [len(t) for t in learned],

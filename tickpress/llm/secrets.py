@@ -30,8 +30,15 @@ PATTERNS = (
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     ("hex", re.compile(r"[0-9a-f]{32,}"), 0, 32),
 )
-# A long unbroken string; it is a candidate if it has letters of both cases and digits.
+# A long string with an unbroken run of letters and digits; it is a candidate if that looks drawn at random.
 UNBROKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+RUN = re.compile(r"[A-Za-z0-9]{20,}")
+# Addresses and embedded files hold random strings that open nothing.
+HARMLESS = re.compile(r"""https?://[^\s"'<>]+|;base64,[A-Za-z0-9+/=]+""")
+# Where one character follows another, drawn at random from letters and digits, about 62 % of the
+# places change between small letters, capitals and digits; in names made of words far fewer do.
+CHANGE = re.compile(r"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[a-z0-9]|(?<=[0-9])[A-Za-z]")
+LEAST_CHANGES = 0.42
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("hash", pa.string())]))
 
 
@@ -40,6 +47,13 @@ def _digest(value: str) -> str:
     return hashlib.blake2b(value.encode("utf-8", "surrogatepass"), digest_size=12).hexdigest()
 
 
+def looks_random(value: str) -> bool:
+    """Whether a run in ``value`` mixes small letters, capitals and digits as a random string does."""
+    return any(
+        len(CHANGE.findall(run)) >= LEAST_CHANGES * (len(run) - 1) and run.lower() != run != run.upper()
+        and sum(map(str.isdigit, run)) > 1 for run in RUN.findall(value))
+
+
 def find_spans(text: str) -> Iterator[tuple[int, int, str, str]]:
     """(start, end, kind, hash of the credential) of every match, in code points."""
     known = []
@@ -49,12 +63,12 @@ def find_spans(text: str) -> Iterator[tuple[int, int, str, str]]:
             if len(value) >= least:
                 known.append(match.span())
                 yield (*match.span(), kind, _digest(value))
-    known.sort()
-    for match in UNBROKEN.finditer(text):
-        value = match[0]
-        mixed = value.lower() != value != value.upper() and any(c.isdigit() for c in value)
-        if mixed and not any(start < match.end() and match.start() < end for start, end in known):
-            yield (*match.span(), "owned", _digest(value))
+    found = [match for match in UNBROKEN.finditer(text) if looks_random(match[0])]
+    if found:
+        known += [match.span() for match in HARMLESS.finditer(text)]
+    for match in found:
+        if not any(start < match.end() and match.start() < end for start, end in known):
+            yield (*match.span(), "owned", _digest(match[0]))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
