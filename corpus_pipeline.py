@@ -21,11 +21,19 @@ from tickpress.session import cut_lineage, work_dir
 
 # Decisions on so many documents are broadcast at most; beyond it the join is shuffled.
 BROADCAST_ROWS = 1_000_000
+# Names each row of the stored documents while a stage decides on it: ids may be missing or repeated.
+ROW = "_row"
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose ``doc_id`` is not in ``ids``. Texts stay where they are if ``ids`` are few."""
-    return docs.join(broadcast_up_to(cut_lineage(ids.select("doc_id").distinct()), BROADCAST_ROWS), "doc_id", "left_anti")
+def numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a ``ROW`` number, the same whenever the stored rows are read."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Numbered documents but for the ``doc_id`` numbers in ``rows``. Texts stay where they are if these are few."""
+    gone = cut_lineage(rows.select(F.col("doc_id").alias(ROW)).distinct())
+    return docs.join(broadcast_up_to(gone, BROADCAST_ROWS), ROW, "left_anti").drop(ROW)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str, labelled: str | None = None) -> DataFrame:
@@ -35,39 +43,45 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str, labelled: st
     labels of the folder ``labelled``. If these don't tell good documents from bad ones,
     for want of labels, all documents stay.
     """
-    found = cut_lineage(document_statistics(docs))
-    labels = jobs.table(spark, labelled or folder, "labels")
-    known = document_statistics(
-        jobs.table(spark, labelled, "documents").join(labels, "doc_id", "left_semi")) if labelled else found
-    trees = learn_quality(known, labels, learn=~jobs.held_out(F.col("doc_id")))
+    rows = numbered(docs)
+    found = cut_lineage(document_statistics(rows, ROW))
+    labels = jobs.table(spark, labelled or folder, "labels").where(~jobs.held_out(F.col("doc_id")))
+    if labelled:
+        known = document_statistics(jobs.table(spark, labelled, "documents").join(labels, "doc_id", "left_semi"))
+    else:
+        known = found
+        labels = rows.select(ROW, "doc_id").join(labels, "doc_id").drop("doc_id").withColumnRenamed(ROW, "doc_id")
+    trees = learn_quality(known, labels)
     if not trees.tell_apart():
         return docs
-    return without(docs, score_statistics(found, trees).where(F.col("score") < jobs.QUALITY_THRESHOLD))
+    return without(rows, score_statistics(found, trees).where(F.col("score") < jobs.QUALITY_THRESHOLD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each near-duplicate group, that with the smallest id."""
-    found = cut_lineage(near_duplicates(docs, shingle=jobs.SHINGLE, radius=jobs.RADIUS))
-    others = found.where("doc_id != component_id")
-    repeated = cut_lineage(found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1"))
-    once = without(docs, others.select("doc_id").unionByName(repeated.select("doc_id")))
-    again = docs.join(broadcast_up_to(repeated.select("doc_id"), BROADCAST_ROWS), "doc_id", "left_semi")
-    return once.unionByName(again.dropDuplicates(["doc_id"]))
+    rows = numbered(docs)
+    found = cut_lineage(near_duplicates(rows, shingle=jobs.SHINGLE, radius=jobs.RADIUS, doc_id=ROW))
+    grouped = found.withColumnRenamed("doc_id", ROW).join(rows.select(ROW, "doc_id"), ROW)
+    first = grouped.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW))[ROW].alias("first"))
+    others = found.join(first, "component_id").where("doc_id != first")
+    return without(rows, others)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that repeat a passage of a benchmark item."""
-    return without(docs, find_leaks(docs, jobs.table(spark, folder, "benchmark")))
+    rows = numbered(docs)
+    return without(rows, find_leaks(rows, jobs.table(spark, folder, "benchmark"), doc_id=ROW))
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces credentials in the texts; all documents stay."""
-    found = cut_lineage(scan_secrets(jobs.with_repository(docs), repository="repository")
-                        .where(F.size("spans") > 0).dropDuplicates(["doc_id"]))
-    clean = without(docs, found)
-    masked = docs.join(broadcast_up_to(found, BROADCAST_ROWS // 10), "doc_id").withColumn(
-        "text", mask_secrets(F.col("text"), F.col("spans")))
-    return clean.unionByName(masked.withColumn("n_chars", F.length("text").cast("long")).select(clean.columns))
+    rows = numbered(docs)
+    found = cut_lineage(scan_secrets(jobs.with_repository(rows), repository="repository", doc_id=ROW)
+                        .where(F.size("spans") > 0))
+    marked = broadcast_up_to(found.withColumnRenamed("doc_id", ROW), BROADCAST_ROWS // 10, "spans")
+    masked = rows.join(marked, ROW).withColumn("text", mask_secrets(F.col("text"), F.col("spans")))
+    return without(rows, found).unionByName(
+        masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
