@@ -14,11 +14,13 @@ pages come out clean too.
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -28,12 +30,13 @@ from pyspark.sql import functions as F
 from tickpress.llm.frames import broadcast_up_to, map_slices, own_columns
 from tickpress.session import cut_lineage
 
-# Branches below this importance (0: the same everywhere, 1: different on every page) are removed ...
+# Branches below this importance (0: the same everywhere, 1: different on every page) are removed.
 LEAST_IMPORTANCE = 0.1
-# ... on hosts with at least so many different pages; fewer say little about a template.
-LEAST_PAGES = 8
-# Hosts whose removed branches are broadcast at most.
-BROADCAST_ROWS = 500_000
+# Importance is taken as if so many more pages had been seen, unlike all others: few pages say
+# little about a template, so the fewer a site has, the better they must agree.
+UNSEEN_PAGES = 0.5
+# Removed branches of all hosts that are broadcast at most, 8 bytes each.
+BROADCAST_BRANCHES = 2_000_000
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -67,17 +70,17 @@ class Element(NamedTuple):
     """An open element; all but the tag also tell of the elements around it."""
 
     tag: str = ""
-    path: str = ""
-    doubts: tuple[str, ...] = ()  # paths of the branches in doubt that it is in
+    branch: int = 0
+    doubt: int = 0  # the innermost branch in doubt that it is in, if any
     hidden: bool = False
     link: bool = False
     main: bool = False
 
 
 class Block(NamedTuple):
-    path: str
+    branch: int
     text: str
-    doubts: tuple[str, ...]
+    doubt: int
     weight: int
     main: bool
 
@@ -89,13 +92,21 @@ def telling_words(names: list[str]) -> set[str]:
 
 
 class PageParser(HTMLParser):
-    """Collects a page's blocks of text with the path of styled elements that leads to each."""
+    """Collects a page's blocks of text and the branches of styled elements that they are in.
+
+    Branches are numbered as they appear, each with the number of the one around it, so that
+    the work grows with the page however deep it is nested. Branch 0 is the page.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Element()]
+        self.tags: Counter[str] = Counter()
         self.blocks: list[Block] = []
-        self.children: dict[str, list[str]] = defaultdict(list)
+        self.numbers: dict[tuple[int, str], int] = {}
+        self.parents = [0]
+        self.outer_doubt: dict[int, int] = {}  # for each branch in doubt, the next one around it
+        self.children: dict[int, list[str]] = defaultdict(list)
         self.text: list[str] = []
         self.weight = 0
 
@@ -103,19 +114,28 @@ class PageParser(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             at = self.open[-1]
-            self.blocks.append(Block(at.path, text, at.doubts, self.weight, at.main))
+            self.blocks.append(Block(at.branch, text, at.doubt, self.weight, at.main))
         self.text, self.weight = [], 0
 
     def _close(self, tag: str, ends: set[str] | None = None) -> None:
+        if not self.tags[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag == tag:
-                if self.open[-1].path != self.open[at - 1].path:
+                if self.open[-1].branch != self.open[at - 1].branch:
                     self.end_block()
+                self.tags.subtract(element.tag for element in self.open[at:])
                 del self.open[at:]
                 return
             if ends is not None and self.open[at].tag in ends:
                 return
 
+    def _branch(self, around: int, style: str) -> int:
+        number = self.numbers.setdefault((around, style), len(self.parents))
+        if number == len(self.parents):
+            self.parents.append(around)
+        return number
+
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE and tag != "br":
             self.end_block()
@@ -133,16 +153,18 @@ class PageParser(HTMLParser):
         words = set() if tag in ("html", "body") else telling_words(sum(values.values(), []))
         doubt = bool(words) or tag in OTHER or tag == "header" and not main
         hidden = around.hidden or tag in HIDDEN
-        path, doubts = around.path, around.doubts
+        branch, in_doubt = around.branch, around.doubt
         if doubt or tag not in INLINE:
             self.end_block()
             style = tag + "".join("." + c for c in sorted(values.get("class", []))) + "".join("#" + w for w in sorted(words))
             if not hidden:
-                self.children[path].append(style)
-            path = f"{path}/{style}" if path else style
+                self.children[branch].append(style)
+            branch = self._branch(branch, style)
         if doubt:
-            doubts = (*doubts, path)
-        self.open.append(Element(tag, path, doubts, hidden, around.link or tag == "a", main))
+            self.outer_doubt[branch] = in_doubt
+            in_doubt = branch
+        self.tags[tag] += 1
+        self.open.append(Element(tag, branch, in_doubt, hidden, around.link or tag == "a", main))
 
     def handle_endtag(self, tag):
         self._close(tag)
@@ -156,13 +178,21 @@ class PageParser(HTMLParser):
 class Page(NamedTuple):
     """What a page tells about its text and its site's template."""
 
-    blocks: list[tuple[str, str, str | None]]  # path, text and the branch in doubt that it is in, if any
-    branches: list[tuple[str, int, int]]  # path, and presentation and content as hashes
-    doubts: list[tuple[str, int]]  # path of each branch in doubt and the weight of its text
+    blocks: list[tuple[int, str, int]]  # branch, text and the key of the branch in doubt that it is in, or 0
+    branches: list[tuple[int, int, int, int]]  # key, number of the branch around, and presentation and content as hashes
+    doubts: list[tuple[int, int]]  # key of each branch in doubt and the weight of its text
     weight: int  # of all text
     story: int  # hash of the text that tells this page from others
 
 
+def _hash(*parts: str | int) -> int:
+    """63 bits of the parts in order."""
+    state = xxhash.xxh64()
+    for part in parts:
+        state.update(part.to_bytes(8, "little") if isinstance(part, int) else part.encode("utf-8", "replace") + b"\n")
+    return state.intdigest() >> 1
+
+
 def read_page(html: str | None) -> Page:
     """All text of a page by branches. A page that isn't HTML is one block.
 
@@ -172,38 +202,41 @@ def read_page(html: str | None) -> Page:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    total = sum(block.weight for block in parser.blocks)
-    held: dict[str, int] = defaultdict(int)
-    below = defaultdict(xxhash.xxh64)
-    for block in parser.blocks:
-        for path in set(block.doubts):
-            held[path] += block.weight
-        parts = block.path.split("/")
-        for depth in range(1, len(parts) + 1):
-            below["/".join(parts[:depth])].update(block.text.encode("utf-8", "replace") + b"\n")
-    beside = {block.doubts for block in parser.blocks}
-
-    def in_doubt(doubts: tuple[str, ...]) -> bool:
-        weight = held[doubts[-1]]
-        return 2 * weight <= total or weight < ARTICLE_LETTERS * LINK_LETTERS and doubts[:-1] in beside
-
-    doubt = [block.doubts[-1] if block.doubts and in_doubt(block.doubts) else None for block in parser.blocks]
-    sure = [block for block, path in zip(parser.blocks, doubt, strict=True) if path is None]
+    blocks, parents = parser.blocks, parser.parents
+    keys = [0]  # the same for the same nesting of styles on every page
+    for around, style in parser.numbers:
+        keys.append(_hash(keys[around], style))
+    held, below = [0] * len(parents), [[] for _ in parents]
+    for block in blocks:
+        held[block.branch] += block.weight
+        below[block.branch].append(block.text)
+    contents = [0] * len(parents)
+    for branch in range(len(parents) - 1, -1, -1):  # inner branches have higher numbers
+        contents[branch] = _hash(*below[branch])
+        if branch and (below[branch] or held[branch]):
+            held[parents[branch]] += held[branch]
+            below[parents[branch]].append(contents[branch])
+    beside = {block.doubt for block in blocks}
+
+    def in_doubt(branch: int) -> bool:
+        weight = held[branch]
+        return 2 * weight <= held[0] or weight < ARTICLE_LETTERS * LINK_LETTERS and parser.outer_doubt[branch] in beside
+
+    doubt = [keys[block.doubt] if block.doubt and in_doubt(block.doubt) else 0 for block in blocks]
+    sure = [block for block, key in zip(blocks, doubt, strict=True) if not key]
     marked = [block for block in sure if block.main]
     if 2 * sum(block.weight for block in marked) > sum(block.weight for block in sure):
         sure = marked
-    story = xxhash.xxh64_intdigest("\n".join(block.text for block in sure).encode("utf-8", "replace")) >> 1
     return Page(
-        [(block.path, block.text, path) for block, path in zip(parser.blocks, doubt, strict=True)],
-        [(path, xxhash.xxh64_intdigest(" ".join(dict.fromkeys(parser.children[path]))) >> 1, content.intdigest() >> 1)
-         for path, content in below.items()],
-        list(held.items()), total, story)
+        [(block.branch, block.text, key) for block, key in zip(blocks, doubt, strict=True)],
+        [(keys[n], around, _hash(*dict.fromkeys(parser.children[n])) if held[n] else -1, contents[n]) for n, around in enumerate(parents)],
+        [(keys[n], held[n]) for n in parser.outer_doubt if held[n]], held[0], _hash(*(block.text for block in sure)))
 
 
-def parse_page(html: str | None) -> tuple[list[tuple[str, str]], list[tuple[str, int, int]]]:
-    """(path, text) of each block that the page alone leaves no doubt about, and all its branches."""
+def parse_page(html: str | None) -> tuple[list[tuple[int, str]], list[tuple[int, int, int, int]]]:
+    """(branch, text) of each block that the page alone leaves no doubt about, and all its branches."""
     page = read_page(html)
-    return [(path, text) for path, text, doubt in page.blocks if doubt is None], page.branches
+    return [(branch, text) for branch, text, doubt in page.blocks if not doubt], page.branches
 
 
 def host_of(url: str | None) -> str | None:
@@ -214,52 +247,65 @@ def host_of(url: str | None) -> str | None:
         return None
 
 
+# Parallel lists, which cost less than lists of records: of blocks, of branches and of branches in doubt.
+LISTS = {"at": pa.int32(), "text": pa.string(), "doubt": pa.int64(), "key": pa.int64(), "around": pa.int32(),
+         "presentation": pa.int64(), "content": pa.int64(), "doubted": pa.int64(), "held": pa.int64()}
+
+
 def _parsed(pages: DataFrame) -> DataFrame:
     def parse(rows: pd.DataFrame) -> pd.DataFrame:
         found = [read_page(html) for html in rows.pop("html")]
-        return rows.assign(
-            host=[host_of(url) for url in rows["url"]],
-            blocks=[[{"path": p, "text": t, "doubt": d} for p, t, d in page.blocks] for page in found],
-            branches=[[{"path": p, "presentation": s, "content": c} for p, s, c in page.branches] for page in found],
-            doubts=[[{"path": p, "weight": w} for p, w in page.doubts] for page in found],
-            weight=[page.weight for page in found],
-            story=[page.story for page in found])
+        lists = {name: pd.Series([[record[i] for record in getattr(page, part)] for page in found], rows.index, object)
+                 for part, names in (("blocks", ("at", "text", "doubt")), ("branches", ("key", "around", "presentation", "content")),
+                                     ("doubts", ("doubted", "held"))) for i, name in enumerate(names)}
+        return rows.assign(host=[host_of(url) for url in rows["url"]], weight=[page.weight for page in found],
+                           story=[page.story for page in found], **lists)
 
-    return map_slices(
-        pages, parse, page_id=pa.int64(), url=pa.string(), host=pa.string(),
-        blocks=pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("doubt", pa.string())])),
-        branches=pa.list_(pa.struct([("path", pa.string()), ("presentation", pa.int64()), ("content", pa.int64())])),
-        doubts=pa.list_(pa.struct([("path", pa.string()), ("weight", pa.int64())])), weight=pa.int64(), story=pa.int64())
+    return map_slices(pages, parse, page_id=pa.int64(), url=pa.string(), host=pa.string(), weight=pa.int64(), story=pa.int64(),
+                      **{name: pa.list_(kind) for name, kind in LISTS.items()})
 
 
 def branch_importance(parsed: DataFrame) -> DataFrame:
-    """``host``, ``path``, ``pages`` and ``importance`` of every branch of the merged trees.
+    """``host``, ``key`` and ``importance`` of every branch of the merged trees.
 
     Pages of one host with the same story count once, so that copies of an article
     don't pass for a template. Each entropy is relative to that of as many different values.
     """
-    pages = parsed.where("host is not null").groupBy("host", "story").agg(
-        F.min_by("branches", F.xxhash64("branches")).alias("branches"))
-    branches = pages.select("host", F.explode("branches").alias("branch")).select("host", "branch.*")
+    lists = F.arrays_zip("key", "presentation", "content")
+    pages = parsed.where("host is not null").groupBy("host", "story").agg(F.min_by(lists, F.xxhash64("content")).alias("branches"))
+    # Branches without text (a presentation of -1) have nothing to remove.
+    branches = pages.select("host", F.inline("branches")).where("presentation >= 0")
 
     def entropy(kind: str) -> DataFrame:
-        each = branches.groupBy("host", "path", kind).agg(F.count(F.lit(1)).alias("n"))
-        total = F.sum("n")
-        return each.groupBy("host", "path").agg(
-            total.alias("pages"),
-            F.when(total == 1, 1.0).otherwise((F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(total)).alias(kind))
+        each = branches.groupBy("host", "key", kind).agg(F.count(F.lit(1)).alias("n"))
+        total = F.sum("n") + UNSEEN_PAGES
+        spread = F.log(total) - (F.sum(F.col("n") * F.log("n")) + UNSEEN_PAGES * math.log(UNSEEN_PAGES)) / total
+        return each.groupBy("host", "key").agg((spread / F.log(total)).alias(kind))
 
-    return entropy("content").join(entropy("presentation").drop("pages"), ["host", "path"]).select(
-        "host", "path", "pages", ((F.col("content") + F.col("presentation")) / 2).alias("importance"))
+    return entropy("content").join(entropy("presentation"), ["host", "key"]).select(
+        "host", "key", ((F.col("content") + F.col("presentation")) / 2).alias("importance"))
 
 
 def full_branches(parsed: DataFrame) -> DataFrame:
-    """``host`` and ``path`` of branches in doubt that hold most of the text of the pages, at least two, that have them."""
-    return (parsed.where("host is not null").select("host", "weight", "story", F.explode("doubts").alias("branch"))
-            .groupBy("host", F.col("branch.path").alias("path"))
-            .agg(F.sum("branch.weight").alias("held"), F.sum("weight").alias("weight"),
-                 F.min("story").alias("first"), F.max("story").alias("last"))
-            .where("2 * held > weight and first < last").select("host", "path"))
+    """``host`` and ``key`` of branches in doubt that hold most of the text of the pages, at least two, that have them."""
+    return (parsed.where("host is not null").select("host", "weight", "story", F.inline(F.arrays_zip("doubted", "held")))
+            .groupBy("host", F.col("doubted").alias("key"))
+            .agg(F.sum("held").alias("held"), F.sum("weight").alias("weight"), F.min("story").alias("first"), F.max("story").alias("last"))
+            .where("2 * held > weight and first < last").select("host", "key"))
+
+
+def _without_template(rows: pd.DataFrame) -> pd.DataFrame:
+    """Joins the blocks of each page that are in no branch of the template and in no branch in doubt."""
+    texts = []
+    for row in rows.itertuples():
+        template, full = (set() if keys is None else set(keys.tolist()) for keys in (row.template, row.full))
+        gone = np.zeros(len(row.key), bool)
+        if template:
+            for branch, (key, around) in enumerate(zip(row.key.tolist(), row.around.tolist(), strict=True)):
+                gone[branch] = gone[around] or key in template
+        texts.append(" ".join(text for at, text, doubt in zip(row.at, row.text, row.doubt, strict=True)
+                              if not gone[at] and (not doubt or doubt in full)))
+    return rows[["page_id", "url"]].assign(text=pd.Series(texts, rows.index, object))
 
 
 def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -271,16 +317,13 @@ def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html
     pages each get their row.
     """
     parsed = cut_lineage(_parsed(own_columns(pages, page_id=page_id, url=url, html=html)))
-    template = branch_importance(parsed).where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
+    template = branch_importance(parsed).where(F.col("importance") < LEAST_IMPORTANCE)
+    nothing = F.lit(None).cast("long")
     site = cut_lineage(
-        template.select("host", F.col("path").alias("template"), F.lit(None).cast("string").alias("full"))
-        .unionByName(full_branches(parsed).select("host", F.lit(None).cast("string").alias("template"), F.col("path").alias("full")))
-        .groupBy("host").agg(F.collect_list("template").alias("template"), F.collect_list("full").alias("full")))
-
-    def stays(block):
-        under = F.exists(F.coalesce("template", F.array()),
-                         lambda path: F.concat(block["path"], F.lit("/")).startswith(F.concat(path, F.lit("/"))))
-        return ~under & (block["doubt"].isNull() | F.array_contains(F.coalesce("full", F.array()), block["doubt"]))
-
-    return parsed.join(broadcast_up_to(site, BROADCAST_ROWS), "host", "left").select(
-        "page_id", "url", F.array_join(F.transform(F.filter("blocks", stays), lambda block: block["text"]), " ").alias("text"))
+        template.select("host", F.col("key").alias("template"), nothing.alias("full"))
+        .unionByName(full_branches(parsed).select("host", nothing.alias("template"), F.col("key").alias("full")))
+        .groupBy("host").agg(F.collect_list("template").alias("template"), F.collect_list("full").alias("full"))
+        .withColumn("all", F.concat("template", "full")))
+    joined = parsed.join(broadcast_up_to(site, BROADCAST_BRANCHES, "all"), "host", "left")
+    return map_slices(joined.select("page_id", "url", "at", "text", "doubt", "key", "around", "template", "full"), _without_template,
+                      page_id=pa.int64(), url=pa.string(), text=pa.string())
