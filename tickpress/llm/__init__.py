@@ -2,6 +2,6 @@
 
 Each module holds one operator: balanced sharding, chat formatting, quality
 scoring, subword encoding, secret scanning, main-text extraction, embedding
-near-duplicates, repeated-passage removal, benchmark decontamination and
-SimHash near-duplicates. ``jobs`` applies them to the tables of a folder.
+near-duplicates, repeated-passage removal, benchmark decontamination,
+SimHash near-duplicates, a filter audit, inner-product search and fill-in-middle. ``jobs`` applies them to the tables of a folder.
 """
