@@ -44,6 +44,12 @@ def company_cursors(companies: DataFrame, cursors: DataFrame) -> DataFrame:
     return companies.select("symbol").join(cur, "symbol", "left").select("symbol", "cursor")
 
 
+def newly_followed(companies: DataFrame, cursors: DataFrame, since) -> DataFrame:
+    """Companies that had no cursor before ``since``."""
+    earlier = cursors.where(F.col("written_at") < _ts(since)).select(F.col("Company").alias("symbol"))
+    return companies.where(F.col("symbol").isNotNull()).join(earlier, "symbol", "left_anti")
+
+
 def cursor_status(cursors: DataFrame, as_of) -> DataFrame:
     """Latest logged time per company, log size, backwards moves and lag behind ``as_of``.
 

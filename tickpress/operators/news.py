@@ -95,6 +95,20 @@ def enrich_news(news: DataFrame, companies: DataFrame, lexicon, day=None) -> Dat
     ).select(*ENRICHED_COLUMNS)
 
 
+def add_mentions(enriched: DataFrame, companies: DataFrame) -> DataFrame:
+    """Enriched news of the days on which ``companies`` change a list of mentions, with the new lists.
+
+    Only the patterns of these companies are searched; the other mentions are taken over.
+    """
+    comps = matchable_companies(companies)
+    names = sorted({c.symbol for c in comps})
+    others = F.filter("mentioned", lambda symbol: ~symbol.isin(names))
+    mentioned = F.array_sort(F.concat(others, mentioned_symbols(F.col("description"), comps)))
+    days = enriched.where(mentioned != F.col("mentioned")).select(F.col("day").alias("changed")).distinct()
+    rows = enriched.join(F.broadcast(days), F.col("day").eqNullSafe(F.col("changed")), "left_semi")
+    return rows.withColumn("mentioned", mentioned)
+
+
 def mention_pairs(enriched: DataFrame) -> DataFrame:
     """One row per enriched item and symbol it mentions.
 

@@ -70,6 +70,20 @@ def overwrite_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
         )
 
 
+def replace_partitions(df: DataFrame, path: str, by: str) -> None:
+    """Replace the partitions for which ``df`` has rows; the others stay as they are.
+
+    ``df`` must not read from ``path``; materialise it first.
+    """
+    with every_core_writes(df.sparkSession):
+        (
+            df.hint("rebalance", by).write.partitionBy(by)
+            .option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite")
+            .parquet(path)
+        )
+
+
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned table."""
     df.write.mode("overwrite").parquet(path)
