@@ -28,6 +28,22 @@ from tickpress.llm.frames import map_slices, own_columns
 
 # White space by str.split() that the tokenizer's patterns treat as symbols.
 SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
+# Letters and digits to the regex module, but symbols to the tokenizers library, whose Unicode tables are older.
+LATER_LETTERS = (
+    "\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f"
+)
+# Capitals that Unicode 16 and 17 added, and their small letters, which Python 3.13 does not know yet.
+NEWER_CAPITALS = str.maketrans(
+    "\u1c89\ua7cb\ua7cc\ua7ce\ua7d2\ua7d4\ua7da\ua7dc" + "".join(map(chr, [*range(0x10D50, 0x10D66), *range(0x16EA0, 0x16EB9)])),
+    "\u1c8a\u0264\ua7cd\ua7cf\ua7d3\ua7d5\ua7db\u019b" + "".join(map(chr, [*range(0x10D70, 0x10D86), *range(0x16EBB, 0x16ED4)])))
 # Texts between white space up to this length are remembered with their ids ...
 CACHED_CHARS = 32
 # ... for at most twice so many different ones in a worker.
@@ -76,7 +92,12 @@ class Tokenizer:
         merges = [tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
         suffix = model["end_of_word_suffix"] or ""
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.words = regex.compile(split["pattern"]["Regex"])
+        pattern = split["pattern"]["Regex"]
+        self.words = regex.compile(pattern)
+        for kind in (r"\p{L}", r"\p{N}"):
+            pattern = pattern.replace(kind, f"[{kind}--[{LATER_LETTERS}]]")
+        self.words_beside_later = regex.compile(pattern, regex.V1)
+        self.later = regex.compile(f"[{LATER_LETTERS}]")
         self.ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(merges)}
         self.merged = [vocab[a + b] for a, b in merges]
         self.lengths = {i: len(t.removesuffix(suffix)) for t, i in vocab.items()}
@@ -149,10 +170,14 @@ class Tokenizer:
         """Ids of the text between two white spaces."""
         if chunk.isalpha():  # one word
             return self._word(chunk)
+        words = self.words
+        if not chunk.isascii():
+            chunk = chunk.translate(NEWER_CAPITALS)
+            words = self.words_beside_later if self.later.search(chunk) else words
         if len(chunk) > CACHED_CHARS:
-            return chain.from_iterable(self._word(match[0]) for match in self.words.finditer(chunk))
+            return chain.from_iterable(self._word(match[0]) for match in words.finditer(chunk))
         return self._remembered(chunk) or self._remember(
-            chunk, tuple(chain.from_iterable(map(self._word, self.words.findall(chunk)))))
+            chunk, tuple(chain.from_iterable(map(self._word, words.findall(chunk)))))
 
     def _encode_plain(self, text: str) -> Iterator[Iterable[int]]:
         if not text.isascii():
