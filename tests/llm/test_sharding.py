@@ -2,14 +2,20 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from tickpress.llm.sharding import shard_by_bytes
+from tickpress.llm.sharding import _row_key, shard_by_bytes
 
-SCHEMA = "doc_id long, text string, shard string, _key int"
+# Further columns that are called like the operator's own.
+EXTRA = ("shard", "_key", "_size", "_first", "_bin", "_row")
+SCHEMA = "doc_id long, text string, " + ", ".join(f"{name} string" for name in EXTRA)
 
 
 def sharded(spark, rows, shards=4, **options):
-    df = spark.createDataFrame([(*r, "old", 1) for r in rows], SCHEMA).withColumn("size", F.length("text") + 1)
-    return shard_by_bytes(df.drop("_key"), "size", "text", "doc_id", shards, **options).collect()
+    df = spark.createDataFrame([(*r, *EXTRA) for r in rows], SCHEMA).withColumn("size", F.length("text") + 1)
+    found = shard_by_bytes(df, "size", "text", "doc_id", shards, **options)
+    assert sorted(found.columns) == sorted([*df.columns, "slot"])
+    rows = found.collect()
+    assert all(r[name] == name for r in rows for name in EXTRA[1:])
+    return rows
 
 
 def check_slots(rows):
@@ -47,6 +53,18 @@ def test_nulls_repeated_rows_and_no_rows(spark):
     assert sharded(spark, []) == []
 
 
+def test_cuts_equal_those_of_a_full_sort(spark):
+    df = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 700).alias("text"), (F.col("id") * 7919 % 997 + 1).alias("size"))
+    key = {r[0]: r[1] for r in df.select("doc_id", _row_key(df["text"], df["doc_id"])).collect()}
+    found = sorted(shard_by_bytes(df, "size", "text", "doc_id", 8).collect(), key=lambda r: (r.shard, r.slot))
+    assert [r.doc_id for r in found] == sorted(key, key=key.get)
+    below, share = 0, sum(r["size"] for r in found) / 8
+    for r in found:
+        # a row lies within its shard's part of all bytes, but for the tolerance and one row
+        assert r.shard * share - 0.005 * share - 1000 <= below <= (r.shard + 1) * share + 0.005 * share + 1000
+        below += r["size"]
+
+
 def test_placement_does_not_depend_on_partitions(spark):
     df = spark.range(500).select(F.col("id").alias("doc_id"), F.concat(F.lit("t"), "id").alias("text"), F.lit(3).alias("size"))
     one, many = (sorted(shard_by_bytes(df.repartition(n), "size", "text", "doc_id").collect()) for n in (1, 7))

@@ -93,15 +93,16 @@ def shard_by_bytes(df: DataFrame, size: str, group: str, identity: str, shards:
     rows within a group, so that placement is stable; rows equal in both (repeated
     rows) are told apart by their position. Null keys form groups of their own and
     a null size counts as 0. Columns of ``df`` called ``shard`` or ``slot`` are
-    replaced. An empty input gives an empty result.
+    replaced; all others may have any name. An empty input gives an empty result.
 
     The input columns are written once to the shared checkpoint folder, so pass
     only the columns that shall move.
     """
-    rows = cut_lineage(df.drop("shard", "slot").withColumns({
-        "_key": _row_key(df[group], df[identity]),
-        "_size": F.coalesce(df[size].cast("long"), F.lit(0).cast("long")),
-    }))
+    rows = cut_lineage(df.select(
+        F.struct("*").dropFields("shard", "slot").alias("_row"),
+        _row_key(df[group], df[identity]).alias("_key"),
+        F.coalesce(df[size].cast("long"), F.lit(0).cast("long")).alias("_size"),
+    ))
     bins, refined = find_bins(rows, shards, tolerance, max_share)
     prefix = F.substring("_key", 1, DIGITS * (len(refined) + 1))
     for depth in sorted(refined, reverse=True):
@@ -113,5 +114,5 @@ def shard_by_bytes(df: DataFrame, size: str, group: str, identity: str, shards:
         rows.withColumn("_bin", prefix)
         .join(F.broadcast(places), "_bin")
         .withColumn("slot", F.col("_first") + F.row_number().over(order) - 1)
-        .drop("_bin", "_first", "_key", "_size")
+        .select("_row.*", "shard", "slot")
     )
