@@ -6,10 +6,12 @@ of its presentation (the elements directly in it) and of its content (the text b
 it). A branch that looks and reads the same on nearly all pages is template and is
 removed from each of them.
 
-Tags and class names such as ``aside`` or ``comments`` only raise a doubt: a branch in
+Tags and class names such as ``form`` or ``widget`` only raise a doubt: a branch in
 doubt is left out unless it holds most of the text, on the page or on all of the site's
 pages that have it. So a page wrapped in a form keeps its article, and sites with few
-pages come out clean too.
+pages come out clean too. Where a name leaves little doubt, as ``footer`` or ``comments``
+do, the branch counts only if no other text stands beside it: comments are often longer
+than the article.
 """
 
 from __future__ import annotations
@@ -53,11 +55,15 @@ OTHER_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "bre
                "respond", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 # ... unless the name only says what the element has, as in "has-comments".
 ABOUT_WORDS = {"has", "no", "with", "without"}
+# Those of both that leave little doubt, however much text the element holds ...
+SURELY_OTHER = {"aside", "button", "dialog", "footer", "menu", "nav"}
+SURELY_OTHER_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "breadcrumb", "breadcrumbs", "comment", "comments",
+                      "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar",
+                      "navigation", "replies", "respond", "sidebar"}
+# ... unless the name is that of a frame around several parts, as in "content-sidebar-wrap".
+FRAME_WORDS = {"content", "layout", "main", "page", "wrap", "wrapper"}
 # A letter outside links counts as much as so many inside: menus are long, but all links.
 LINK_LETTERS = 10
-# A branch in doubt with fewer letters, such as a long footer under a very short story, stays in doubt
-# if there is text beside it.
-ARTICLE_LETTERS = 200
 MAIN = {"article", "main"}
 # An element that ends when another of its kind, or of the kinds given, begins.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
@@ -85,10 +91,10 @@ class Block(NamedTuple):
     main: bool
 
 
-def telling_words(names: list[str]) -> set[str]:
-    """Words in class names, ids and roles that speak against article text."""
+def telling_words(names: list[str], harmless: set[str] = ABOUT_WORDS) -> set[str]:
+    """Words in class names, ids and roles that speak against article text; names with a ``harmless`` word tell nothing."""
     parts = [set(name.lower().replace("_", "-").split("-")) for name in names]
-    return {word for words in parts if words.isdisjoint(ABOUT_WORDS) for word in words & OTHER_WORDS}
+    return {word for words in parts if words.isdisjoint(harmless) for word in words & OTHER_WORDS}
 
 
 class PageParser(HTMLParser):
@@ -106,6 +112,7 @@ class PageParser(HTMLParser):
         self.numbers: dict[tuple[int, str], int] = {}
         self.parents = [0]
         self.outer_doubt: dict[int, int] = {}  # for each branch in doubt, the next one around it
+        self.surely_other: set[int] = set()  # branches that leave little doubt
         self.children: dict[int, list[str]] = defaultdict(list)
         self.text: list[str] = []
         self.weight = 0
@@ -150,7 +157,8 @@ class PageParser(HTMLParser):
         values = {k: v.split() for k, v in attrs if v and k in ("class", "id", "role")}
         around = self.open[-1]
         main = around.main or tag in MAIN
-        words = set() if tag in ("html", "body") else telling_words(sum(values.values(), []))
+        names = [] if tag in ("html", "body") else sum(values.values(), [])
+        words = telling_words(names)
         doubt = bool(words) or tag in OTHER or tag == "header" and not main
         hidden = around.hidden or tag in HIDDEN
         branch, in_doubt = around.branch, around.doubt
@@ -163,6 +171,8 @@ class PageParser(HTMLParser):
         if doubt:
             self.outer_doubt[branch] = in_doubt
             in_doubt = branch
+            if tag in SURELY_OTHER or telling_words(names, ABOUT_WORDS | FRAME_WORDS) & SURELY_OTHER_WORDS:
+                self.surely_other.add(branch)
         self.tags[tag] += 1
         self.open.append(Element(tag, branch, in_doubt, hidden, around.link or tag == "a", main))
 
@@ -180,7 +190,7 @@ class Page(NamedTuple):
 
     blocks: list[tuple[int, str, int]]  # branch, text and the key of the branch in doubt that it is in, or 0
     branches: list[tuple[int, int, int, int]]  # key, number of the branch around, and presentation and content as hashes
-    doubts: list[tuple[int, int]]  # key of each branch in doubt and the weight of its text
+    doubts: list[tuple[int, int]]  # key of each branch in doubt and the weight of its text that may be the article
     weight: int  # of all text
     story: int  # hash of the text that tells this page from others
 
@@ -196,7 +206,8 @@ def _hash(*parts: str | int) -> int:
 def read_page(html: str | None) -> Page:
     """All text of a page by branches. A page that isn't HTML is one block.
 
-    A branch that holds most of the page's text is in doubt no more.
+    A branch that holds most of the page's text is in doubt no more, unless its name leaves
+    little doubt and other text stands beside it, or more text marked as article does.
     """
     parser = PageParser()
     parser.feed(html or "")
@@ -216,11 +227,15 @@ def read_page(html: str | None) -> Page:
         if branch and (below[branch] or held[branch]):
             held[parents[branch]] += held[branch]
             below[parents[branch]].append(contents[branch])
-    beside = {block.doubt for block in blocks}
+    marked_text = Counter()  # weight of the text marked as article, by the branch in doubt that it is in
+    for block in blocks:
+        marked_text[block.doubt] += block.weight * block.main
+    places = {block.doubt for block in blocks}
+    possible = {branch: 0 if branch in parser.surely_other and around in places else held[branch]
+                for branch, around in parser.outer_doubt.items()}
 
     def in_doubt(branch: int) -> bool:
-        weight = held[branch]
-        return 2 * weight <= held[0] or weight < ARTICLE_LETTERS * LINK_LETTERS and parser.outer_doubt[branch] in beside
+        return 2 * possible[branch] <= held[0] or marked_text[branch] < marked_text[parser.outer_doubt[branch]]
 
     doubt = [keys[block.doubt] if block.doubt and in_doubt(block.doubt) else 0 for block in blocks]
     sure = [block for block, key in zip(blocks, doubt, strict=True) if not key]
@@ -230,7 +245,7 @@ def read_page(html: str | None) -> Page:
     return Page(
         [(block.branch, block.text, key) for block, key in zip(blocks, doubt, strict=True)],
         [(keys[n], around, _hash(*dict.fromkeys(parser.children[n])) if held[n] else -1, contents[n]) for n, around in enumerate(parents)],
-        [(keys[n], held[n]) for n in parser.outer_doubt if held[n]], held[0], _hash(*(block.text for block in sure)))
+        [(keys[n], weight) for n, weight in possible.items() if held[n]], held[0], _hash(*(block.text for block in sure)))
 
 
 def parse_page(html: str | None) -> tuple[list[tuple[int, str]], list[tuple[int, int, int, int]]]:
