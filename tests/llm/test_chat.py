@@ -30,6 +30,16 @@ def test_best_branch_of_each_tree(spark):
     assert read_chat(found["x", 1].text) == [("user", "alone")]
 
 
+def test_equal_scores_and_long_texts(spark):
+    long = "<|x|>" * 200_000
+    rows = [("a", None, 0.0, "user", long), ("c", "a", 1.0, "assistant", "c"), ("b", "a", 1.0, "assistant", "b"),
+            ("d", "a", 1.0, "assistant", "d"), ("e", "d", 2.0, "user", "e"), ("f", "d", 2.0, "user", "f"), ("g", "c", 0.5, "user", "g")]
+    found = chats(spark, rows, keep=9)
+    # e and f tie and go by id; b and g have the same mean, of which the longer branch comes first
+    assert [[t for _, t in read_chat(found["a", rank].text)][1:] for rank in range(1, 5)] == [["d", "e"], ["d", "f"], ["c", "g"], ["b"]]
+    assert len(found) == 4 and all(read_chat(r.text)[0] == ("user", long) for r in found.values())
+
+
 def test_long_chain_in_order(spark):
     rows = [(f"m{i:03}", f"m{i - 1:03}" if i else None, 0.0, "user", str(i)) for i in range(150)]
     (found,) = chats(spark, rows).values()

@@ -3,7 +3,10 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tickpress.llm.quality import FlatTrees, score_quality, statistics
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+
+from tickpress.llm.quality import FlatTrees, document_statistics, score_quality, score_statistics, statistics
 
 
 def sentence(rng, good):
@@ -26,6 +29,18 @@ def test_held_out_accuracy(spark):
     assert np.mean(held) > 0.97
 
 
+def test_scores_equal_those_of_the_model(spark):
+    docs, labels = tables(spark)
+    noisy = labels.withColumn("quality", F.when(F.col("doc_id") % 7 == 0, 1 - F.col("quality")).otherwise(F.col("quality")))
+    found = document_statistics(docs)
+    rows = found.join(noisy, "doc_id").select(
+        "doc_id", array_to_vector("statistics").alias("features"), F.col("quality").cast("double").alias("label"))
+    model = GBTClassifier(maxIter=6, maxDepth=4, seed=1).fit(rows)
+    want = dict(model.transform(rows).select("doc_id", vector_to_array("probability")[1]).collect())
+    got = dict(score_statistics(found, FlatTrees.from_model(model)).collect())
+    assert len(set(want.values())) > 10 and all(np.isclose(got[i], want[i]) for i in want)
+
+
 def test_odd_texts_and_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (2, ""), (3, "x" * 300_000), (4, "퟿ é")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (3, None), (4, 9)], "doc_id long, quality int")
