@@ -1,9 +1,11 @@
+import datetime as dt
 import itertools
 import os
 import re
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tickpress.operators import models as ML
@@ -75,6 +77,17 @@ def test_direction_model_beats_majority(spark, sf):
     assert all(r["Date"] >= "2024-04-01" for r in out)
 
 
+def test_penalty_follows_what_the_features_tell(spark):
+    rng = np.random.default_rng(5)
+    days = [str(dt.date(2024, 1, 1) + dt.timedelta(days=int(i) % 60)) for i in range(600)]
+    x = rng.normal(size=600)
+    for label, want in ((x + 0.3 * rng.normal(size=600) > 0, 0.01), (rng.random(600) > 0.5, 1.0)):
+        rows = spark.createDataFrame([(d, Vectors.dense([v]), float(u)) for d, v, u in zip(days, x, label, strict=True)],
+                                     ["Date", "features", "label"])
+        assert ML.best_penalty(rows) == want
+    assert ML.best_penalty(rows.where("Date < '2024-01-03'")) == 1.0  # too few weeks to compare
+
+
 def test_return_clusters_cover_companies(spark, sf):
     rets = daily_returns(spark, sf)
     got = ML.return_clusters(rets, 3).collect()

@@ -92,6 +92,11 @@ def test_panel_sizes_and_reports(spark, sf):
     assert counts == sorted(counts)
 
 
+def test_preview(spark):
+    df = spark.createDataFrame([("b", 1), ("a", 2), (None, 0), ("a", 1)], "k string, v int")
+    assert [tuple(r) for r in R.preview(df, ["k", "v"], 3).collect()] == [("a", 1), ("a", 2), ("b", 1)]
+
+
 def test_box_stats_example(spark):
     df = spark.createDataFrame([("X", v) for v in (1.0, 2.0, 4.0, 10.0)] + [("Y", 5.0)], "Company string, v double")
     got = {r["Company"]: r for r in R.box_stats(df, "Company", "v").collect()}

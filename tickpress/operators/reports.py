@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from tickpress.functions.stats import pair_count, pearson
 
 
+def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows of a result in the order of ``order_by``, nulls last."""
+    return df.orderBy(*[F.asc_nulls_last(name) for name in order_by]).limit(n)
+
+
 def most_mentioned(panel: DataFrame, day) -> DataFrame:
     """One day's companies by ascending mention count (ties by Company), numbered from 1.
 
