@@ -40,6 +40,16 @@ def test_equals_all_products(spark, monkeypatch, tile):
     assert searched(spark, rows) == expected(rows)
 
 
+def test_tiles_and_queries_meet_in_many_partitions(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(200, 6)))]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert searched(spark, rows) == expected(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, -0.5]), (1, None), (2, [None, 1.0]), (3, [math.nan, 1.0]), (4, [math.inf, 1.0]), (5, [0.0, 0.0]),
             (50, []), (6, [0.001, -0.001]), (7, [1.0]), (8, [1.0, 1.0, 9.0]), (None, [1.0, -0.5]), (0, [1.0, -0.5]),

@@ -105,7 +105,8 @@ def learn_rotation(vectors: DataFrame) -> np.ndarray:
 
 def _dealt(found: DataFrame, asking: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Candidates in tiles of similar length, and queries at the tiles long enough to matter to them."""
-    band = F.floor(4 * F.log2(F.greatest("length", F.lit(1.0))))
+    # An integer, like all keys of both sides: equal numbers of different types are dealt to different partitions.
+    band = F.floor(4 * F.log2(F.greatest("length", F.lit(1.0)))).cast("int")
     # A band for each quarter of a power of two: some hundreds at most.
     bands = found.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("rows"), F.max("length").alias("longest")).collect()
     sizes = {b["band"]: -(-b["rows"] // TILE) for b in bands}
