@@ -21,8 +21,8 @@ def article_mentions(items: DataFrame, companies: DataFrame) -> DataFrame:
     Takes batches and streams. Repeated fetches of an item repeat its rows, so that only these
     three narrow columns have to be compared to drop them, not whole texts.
     """
-    mentioned = mentioned_symbols(clean_html(F.col("description")), matchable_companies(companies))
-    return items.select(
+    mentioned = mentioned_symbols(F.col("description"), matchable_companies(companies))
+    return items.withColumn("description", clean_html(F.col("description"))).select(
         "link", "published_at", F.explode_outer(F.when(F.col("link").isNotNull(), mentioned)).alias("symbol"),
     ).where(F.col("symbol").isNotNull())
 
