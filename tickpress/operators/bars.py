@@ -69,13 +69,23 @@ def daily_spreads(bars: DataFrame) -> DataFrame:
     )
 
 
-def distinct_ticks(ticks: DataFrame) -> DataFrame:
-    """Ticks with rows equal in every column counted once.
+# Ticks that a task groups at a time: its hash tables then take some 100 MB at any size of the history.
+TICKS_PER_TASK = 100_000
+
+
+def spread_ticks(ticks: DataFrame) -> DataFrame:
+    """Ticks hashed on (Company, Time) into tasks of about the same number of rows.
 
-    Hash-partitioning on (Company, Time) first satisfies the distinct and any
-    later grouping that includes both columns, so the rows shuffle once.
+    This satisfies any later grouping that includes both columns, so the rows
+    shuffle once. The number of tasks follows the number of ticks, since each
+    such grouping keeps the task's rows in memory.
     """
-    return ticks.repartition("Company", "Time").distinct()
+    return ticks.repartition(ticks.count() // TICKS_PER_TASK + 1, "Company", "Time")
+
+
+def distinct_ticks(ticks: DataFrame) -> DataFrame:
+    """Ticks with rows equal in every column counted once, shuffled once."""
+    return spread_ticks(ticks).distinct()
 
 
 def five_minute_bars(ticks: DataFrame, minutes: int = 5) -> DataFrame:
