@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickpress.operators.bars import spread_ticks
 from tickpress.sources.tables import PRICE_FIELDS
 
 
@@ -16,7 +17,7 @@ def tick_quality_report(ticks: DataFrame, companies: DataFrame) -> DataFrame:
     only sees pre-aggregated rows.
     """
     cols = ["Date", "Company", "Time", *PRICE_FIELDS]
-    exact = ticks.repartition("Company", "Time").groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    exact = spread_ticks(ticks).groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
 
     def weighted(cond):
         return F.sum(F.when(cond, F.col("_c")).otherwise(0))
