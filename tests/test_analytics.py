@@ -34,6 +34,18 @@ def test_pagerank_matches_linear_solve(spark):
         assert got[node] == pytest.approx(want[idx[node]], abs=1e-8)
 
 
+def test_pagerank_computes_its_pairs_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(items):
+        computed.add(1)
+        return items
+
+    pairs = spark.createDataFrame([("A", "B", 3), ("B", "C", 2), ("A", "C", 1)], "symbol_a string, symbol_b string, n bigint")
+    pagerank(pairs.select("symbol_a", "symbol_b", F.udf(count, "bigint")("n").alias("items"))).collect()
+    assert computed.value == 3
+
+
 def _letters(text):
     return re.findall(r"[^\W\d_]+", text.lower())
 

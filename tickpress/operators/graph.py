@@ -29,6 +29,8 @@ def pagerank(pairs: DataFrame, damping: float = DAMPING, tol: float = 1e-9, max_
     that takes more than ``max_iter`` steps.
     """
     spark = pairs.sparkSession
+    # The pairs are few, but may come from all news: both directions and the totals read them.
+    pairs = cut_lineage(pairs, spark)
     directed = pairs.select(
         F.col("symbol_a").alias("src"), F.col("symbol_b").alias("dst"), F.col("items").cast("double").alias("w")
     ).unionByName(
